@@ -47,27 +47,36 @@ def _probes(e_date: Column, months: int) -> Column:
     return F.when(month_end, F.concat(base, extra)).otherwise(base)
 
 
-def instance_days(relevant: DataFrame) -> DataFrame:
+def mention_days(relevant: DataFrame) -> DataFrame:
+    """``(event_id, event_ts, m_date, n)``: relevant mentions per event time and report day.
+
+    Every later step reads this reduced table instead of the mentions. It
+    is combined map-side and shuffled on all three keys, so a story with a
+    huge number of mentions spreads over its days rather than landing in
+    one task.
+    """
+    return relevant.groupBy("event_id", "event_ts", utc_date("mention_ts").alias("m_date")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
+def instance_days(days: DataFrame) -> DataFrame:
     """``(event_id, e_date, instances)``: distinct event times per id and UTC day."""
-    pairs = relevant.select("event_id", "event_ts").distinct()
+    pairs = days.select("event_id", "event_ts").distinct()
     return pairs.groupBy("event_id", utc_date("event_ts").alias("e_date")).agg(
         F.count(F.lit(1)).alias("instances")
     )
 
 
-def daily_pool(relevant: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
+def daily_pool(days: DataFrame, instances: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
     """``(e_date, pool)``: relevant mentions with an id inside each event day's window.
 
     Bounded by the number of distinct event days (the calendar), whatever
     the number of mentions.
     """
-    daily = (
-        relevant.where(F.col("event_id").isNotNull())
-        .groupBy(utc_date("mention_ts").alias("at"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    days = relevant.select(utc_date("event_ts").alias("e_date")).distinct()
-    probes = days.select("e_date", F.explode(_probes(F.col("e_date"), months)).alias("p")).select(
+    daily = days.where(F.col("event_id").isNotNull()).groupBy(F.col("m_date").alias("at")).agg(F.sum("n").alias("n"))
+    event_days = instances.select("e_date").distinct()
+    probes = event_days.select("e_date", F.explode(_probes(F.col("e_date"), months)).alias("p")).select(
         "e_date", F.col("p.at").alias("at"), F.col("p.sign").cast("long").alias("weight")
     )
     data = daily.select(
@@ -84,26 +93,20 @@ def daily_pool(relevant: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
     return looked_up.groupBy("e_date").agg(F.sum(F.col("weight") * F.col("running")).alias("pool"))
 
 
-def mention_pool(relevant: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
-    """``(event_id, mentions_pool)`` summed over each id's instances; NULL id included."""
-    pool = F.broadcast(daily_pool(relevant, months))
+def _pool_per_id(days: DataFrame, instances: DataFrame, months: int) -> DataFrame:
+    pool = F.broadcast(daily_pool(days, instances, months))
     return (
-        instance_days(relevant)
-        .join(pool, "e_date", "inner")
+        instances.join(pool, "e_date", "inner")
         .groupBy("event_id")
         .agg(F.sum(F.col("instances") * F.col("pool")).alias("mentions_pool"))
     )
 
 
-def own_window_mentions(relevant: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
-    """``(event_id, mentions_count)``: own mentions inside each instance's window, summed.
-
-    Ids whose total is zero are left out; NULL ids have no own mentions.
-    """
-    with_id = relevant.where(F.col("event_id").isNotNull())
-    daily = with_id.groupBy("event_id", utc_date("mention_ts").alias("at")).agg(F.count(F.lit(1)).alias("n"))
+def _own_per_id(days: DataFrame, instances: DataFrame, months: int) -> DataFrame:
+    with_id = days.where(F.col("event_id").isNotNull())
+    daily = with_id.groupBy("event_id", F.col("m_date").alias("at")).agg(F.sum("n").alias("n"))
     probes = (
-        instance_days(with_id)
+        instances.where(F.col("event_id").isNotNull())
         .select("event_id", "instances", F.explode(_probes(F.col("e_date"), months)).alias("p"))
         .select("event_id", F.col("p.at").alias("at"), (F.col("p.sign") * F.col("instances")).cast("long").alias("weight"))
     )
@@ -119,10 +122,27 @@ def own_window_mentions(relevant: DataFrame, months: int = WINDOW_MONTHS) -> Dat
     return totals.where(F.col("mentions_count") > 0)
 
 
+def mention_pool(relevant: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
+    """``(event_id, mentions_pool)`` summed over each id's instances; NULL id included."""
+    days = mention_days(relevant)
+    return _pool_per_id(days, instance_days(days), months)
+
+
+def own_window_mentions(relevant: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
+    """``(event_id, mentions_count)``: own mentions inside each instance's window, summed.
+
+    Ids whose total is zero are left out; NULL ids have no own mentions.
+    """
+    days = mention_days(relevant)
+    return _own_per_id(days, instance_days(days), months)
+
+
 def event_attention(relevant: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
     """Own mentions, pool and their ratio, for ids present in both."""
-    own = own_window_mentions(relevant, months)
-    pool = mention_pool(relevant, months)
+    days = mention_days(relevant)
+    instances = instance_days(days)
+    own = _own_per_id(days, instances, months)
+    pool = _pool_per_id(days, instances, months)
     return own.join(pool, "event_id", "inner").select(
         "event_id",
         "mentions_count",

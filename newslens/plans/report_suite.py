@@ -110,7 +110,7 @@ def run_report_suite(
     code_labels: DataFrame,
     out_dir: str,
     countries: list[str] = STUDY_COUNTRIES,
-    parallel_reports: int = 4,
+    parallel_reports: int = 8,
 ) -> DataFrame:
     """Cleans, stages and writes every standard report under ``out_dir``.
 
