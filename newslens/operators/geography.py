@@ -186,6 +186,40 @@ def dense_month_grid(
     )
 
 
+def grid_months(first_month: str = GRID_FIRST_MONTH, months: int = GRID_MONTHS) -> list[str]:
+    """``yyyy-MM`` labels of the study's months."""
+    year, month = int(first_month[:4]), int(first_month[5:7])
+    out = []
+    for i in range(months):
+        y, m = divmod(month - 1 + i, 12)
+        out.append(f"{year + y:04d}-{m + 1:02d}")
+    return out
+
+
+def pivot_country_month(events: DataFrame, relevant: DataFrame | None = None, measure: str = "events") -> DataFrame:
+    """Country × month matrix of events (or matched mentions); gaps stay NULL.
+
+    One column per study month, named ``m_yyyy_MM``; the pivot values are
+    listed explicitly, so no job runs to discover them. NULL country drops.
+    """
+    if measure == "events":
+        cells = events_by_country_month(events).select("country", F.col("event_month").alias("month"), F.col("events").alias("value"))
+    elif measure == "mentions":
+        if relevant is None:
+            raise ValueError("the mentions measure needs the relevant mentions")
+        cells = mentions_by_country_month(events, relevant).select(
+            "country", F.col("mention_month").alias("month"), F.col("mentions").alias("value")
+        )
+    else:
+        raise ValueError(f"unknown measure {measure!r}; expected 'events' or 'mentions'")
+    labels = grid_months()
+    keyed = cells.where(F.col("country").isNotNull()).select(
+        "country", F.date_format("month", "yyyy-MM").alias("label"), "value"
+    )
+    wide = keyed.groupBy("country").pivot("label", labels).agg(F.avg("value"))
+    return wide.select("country", *[F.col(m).alias("m_" + m.replace("-", "_")) for m in labels])
+
+
 # Reference SQL (DuckDB).
 _UNMAPPABLE = ", ".join(f"'{c}'" for c in UNMAPPABLE_FIPS)
 
@@ -283,3 +317,8 @@ SELECT c.country, last_day(m.event_month) AS month_end,
 FROM countries c CROSS JOIN months m
 LEFT JOIN counts k ON k.country = c.country AND k.event_month = m.event_month
 """
+
+PIVOT_COUNTRY_MONTH_SQL = "SELECT country, " + ", ".join(
+    f"avg(events) FILTER (WHERE strftime(event_month, '%Y-%m') = '{m}') AS m_{m.replace('-', '_')}"
+    for m in grid_months()
+) + f" FROM ({EVENTS_BY_COUNTRY_MONTH_SQL}) WHERE country IS NOT NULL GROUP BY country"

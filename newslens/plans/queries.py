@@ -242,6 +242,10 @@ def dense_month_grid(spark: SparkSession, folder: str) -> DataFrame:
     return geography.dense_month_grid(_events(spark, folder))
 
 
+def pivot_country_month(spark: SparkSession, folder: str) -> DataFrame:
+    return geography.pivot_country_month(_events(spark, folder))
+
+
 def write_report(spark: SparkSession, folder: str) -> DataFrame:
     """Activity per country written as a CSV report (twice: one copy remains) and read back."""
     out = new_work_dir(spark, "events_by_country")

@@ -66,6 +66,7 @@ CASES = [
     (q.linear_rescale, geography.LINEAR_RESCALE_SQL),
     (q.dense_month_grid, geography.DENSE_MONTH_GRID_SQL),
     (q.write_report, geography.EVENTS_BY_COUNTRY_SQL),
+    (q.pivot_country_month, geography.PIVOT_COUNTRY_MONTH_SQL),
     (q.extreme_events, event_types.EXTREME_EVENTS_SQL),
     (q.goldstein_distribution, event_types.GOLDSTEIN_DISTRIBUTION_SQL),
     (q.events_by_quad, event_types.EVENTS_BY_QUAD_SQL),
