@@ -133,9 +133,15 @@ def extreme_cells(events: DataFrame, relevant: DataFrame) -> DataFrame:
     hi = F.row_number().over(Window.partitionBy("measure").orderBy(F.desc("value"), "country", "month"))
     lo = F.row_number().over(Window.partitionBy("measure").orderBy(F.asc("value"), "country", "month"))
     ranked = cells.select("*", hi.alias("_hi"), lo.alias("_lo")).where((F.col("_hi") == 1) | (F.col("_lo") == 1))
-    maxes = ranked.where(F.col("_hi") == 1).select("measure", F.lit("max").alias("which"), "country", "month", "value")
-    mins = ranked.where(F.col("_lo") == 1).select("measure", F.lit("min").alias("which"), "country", "month", "value")
-    return maxes.unionByName(mins)
+    # A cell can be both the busiest and the quietest (one cell per measure): emit one row per role.
+    roles = F.array(
+        F.when(F.col("_hi") == 1, F.lit("max")),
+        F.when(F.col("_lo") == 1, F.lit("min")),
+    )
+    return (
+        ranked.select("measure", F.explode(roles).alias("which"), "country", "month", "value")
+        .where(F.col("which").isNotNull())
+    )
 
 
 def log_rescale(events: DataFrame, relevant: DataFrame, country_codes: DataFrame) -> DataFrame:

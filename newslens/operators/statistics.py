@@ -93,15 +93,21 @@ def quartile_summary(events: DataFrame, relevant: DataFrame) -> DataFrame:
 
 
 def box_summary(events: DataFrame, relevant: DataFrame, whisker: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers at ``whisker`` × IQR and the count of points beyond them."""
-    values = country_measures(events, relevant)
-    quart = F.broadcast(_quartiles(values).select("measure", "q1", "median", "q3"))
-    joined = values.join(quart, "measure")
+    """Quartiles, whiskers at ``whisker`` × IQR and the count of points beyond them.
+
+    The quartiles are window aggregates over each measure's country rows, so
+    the rows are computed once and never joined back to their own summary.
+    """
+    values = country_measures(events, relevant).select("measure", F.col("value").cast("double").alias("v"))
+    q = F.percentile("v", [0.25, 0.5, 0.75]).over(Window.partitionBy("measure"))
+    with_q = values.select("measure", "v", q.alias("_q")).select(
+        "measure", "v", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
+    )
     iqr = F.col("q3") - F.col("q1")
     low_fence = F.col("q1") - whisker * iqr
     high_fence = F.col("q3") + whisker * iqr
-    v = F.col("value").cast("double")
-    return joined.groupBy("measure", "q1", "median", "q3").agg(
+    v = F.col("v")
+    return with_q.groupBy("measure", "q1", "median", "q3").agg(
         F.min(F.when(v >= low_fence, v)).alias("lower_whisker"),
         F.max(F.when(v <= high_fence, v)).alias("upper_whisker"),
         F.count_if((v < low_fence) | (v > high_fence)).alias("outliers"),
@@ -119,37 +125,34 @@ def sigma_outliers(events: DataFrame, relevant: DataFrame, k: float = 3.0) -> Da
     return flagged.where(keep).select("measure", "country", "value")
 
 
-def coverage_histogram(relevant: DataFrame) -> DataFrame:
+def coverage_histogram(relevant: DataFrame, chunk: int = 100_000) -> DataFrame:
     """Equal-width histogram of mentions per event with as many bins as the largest count.
 
-    Bin numbers use exact integer arithmetic. Bins are generated in chunks
-    spread over tasks, so a very large count does not generate every bin in
-    one task; empty bins are kept with 0.
+    The bounds come from one scalar subquery. Bin numbers use exact integer
+    arithmetic. Bins are generated in chunks of ``chunk`` spread over tasks,
+    so a very large count does not generate every bin in one task; empty
+    bins are kept with 0.
     """
     values = mentions_per_event(relevant).where(F.col("event_id").isNotNull()).select(
         F.col("mentions").alias("v")
     )
     bounds = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    bounds = bounds.where(F.col("hi").isNotNull()).select(
-        "lo", "hi", F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.greatest(F.col("hi"), F.lit(1))).alias("b")
-    )
-    b = F.col("b")
-    bin_of = F.when(
-        F.col("hi") == F.col("lo"), F.lit(1)
-    ).otherwise(F.least(F.expr("(v - lo) * b div (hi - lo)") + 1, b))
-    counts = (
-        values.join(F.broadcast(bounds), how="inner")
-        .select(bin_of.cast("int").alias("bin"))
-        .groupBy("bin")
-        .agg(F.count(F.lit(1)).alias("events"))
+    bounds = bounds.select(
+        "lo", "hi", F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.greatest("hi", F.lit(1))).alias("b")
     )
-    chunk = 100_000
-    chunks = bounds.select(
-        "lo", "hi", "b", F.explode(F.sequence(F.lit(1), b.cast("int"), F.lit(chunk))).alias("first")
-    ).repartition(F.col("first"))
+    values = values.withColumn("_m", bounds.select(F.struct("lo", "hi", "b")).scalar())
+    lo, hi, b = F.col("_m.lo"), F.col("_m.hi"), F.col("_m.b")
+    # floor(N / D) in exact integer arithmetic: N - pmod(N, D) is a multiple of D.
+    n = (F.col("v") - lo) * b
+    d = hi - lo
+    bin_of = F.when(hi == lo, F.lit(1)).otherwise(F.least(F.round((n - F.pmod(n, d)) / d).cast("long") + 1, b))
+    counts = values.select(bin_of.cast("int").alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("events"))
+    chunks = bounds.where(F.col("hi").isNotNull()).select(
+        "lo", "hi", "b", F.explode(F.sequence(F.lit(1), F.col("b").cast("int"), F.lit(chunk))).alias("first")
+    ).repartition("first")
     bins = chunks.select(
         "lo", "hi", "b",
-        F.explode(F.sequence(F.col("first"), F.least(F.col("first") + chunk - 1, b).cast("int"))).alias("bin"),
+        F.explode(F.sequence(F.col("first"), F.least(F.col("first") + chunk - 1, F.col("b")).cast("int"))).alias("bin"),
     )
     width = (F.col("hi") - F.col("lo")).cast("double") / F.col("b")
     start = F.col("lo") + (F.col("bin") - 1) * width
@@ -174,11 +177,11 @@ def _moments(df: DataFrame, *cols: str) -> Column:
 def z_scores(events: DataFrame, relevant: DataFrame) -> DataFrame:
     """Per-event coverage and stability score as z-scores."""
     cov = event_coverage(events, relevant)
-    m = _moments(cov, "mentions", "goldstein")
+    cov = cov.withColumn("_m", _moments(cov, "mentions", "goldstein"))
 
     def z(c: str) -> Column:
-        sd = m[f"{c}_sd"]
-        return F.when(sd > 0, (F.col(c).cast("double") - m[f"{c}_mean"]) / sd)
+        sd = F.col(f"_m.{c}_sd")
+        return F.when(sd > 0, (F.col(c).cast("double") - F.col(f"_m.{c}_mean")) / sd)
 
     return cov.select("event_id", z("mentions").alias("mentions_z"), z("goldstein").alias("goldstein_z"))
 
