@@ -86,3 +86,18 @@ def test_threshold_ties_join_neither(spark):
     rel = prepare.relevant_from_raw(raw_mentions(spark, [_mention(0, "x")]))
     row = geography.country_threshold_split(ev, rel).first()
     assert row.events == 33 and row.events_band is None and row.attention_band == "high"
+
+
+def test_row_filters(spark):
+    from newslens.operators import filters
+
+    df = spark.createDataFrame(
+        [("US", "a", 1), ("SY", "b", 2), (None, "a", 1), ("GZ", None, 6)],
+        "country string, source string, mention_type long",
+    )
+    assert filters.in_countries(df, "US").count() == 1
+    assert filters.in_countries(df, ["US", "SY"]).count() == 2
+    assert filters.from_sources(df, ["a"]).count() == 2
+    assert filters.of_mention_type(df, 6).count() == 1
+    assert sorted(r.country for r in filters.mappable_countries(df).collect()) == ["SY", "US"]
+    assert filters.complete_rows(df).count() == 2
