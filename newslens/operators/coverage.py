@@ -26,7 +26,7 @@ def mentions_per_event(relevant: DataFrame) -> DataFrame:
     return relevant.groupBy("event_id").agg(F.count("event_id").alias("mentions"))
 
 
-def _matched_counts(relevant: DataFrame, *mention_keys: Column | str) -> DataFrame:
+def matched_counts(relevant: DataFrame, *mention_keys: Column | str) -> DataFrame:
     """Mentions with a non-NULL id, counted per id and optional mention keys."""
     keys = [F.col(k) if isinstance(k, str) else k for k in mention_keys]
     return (
@@ -49,7 +49,7 @@ def matched_totals(
     id, so each repeated event row counts its matches again, exactly as a
     row-level join would, but the join carries one row per id.
     """
-    counts = _matched_counts(relevant, *mention_keys)
+    counts = matched_counts(relevant, *mention_keys)
     ev_keys = [F.col(k) if isinstance(k, str) else k for k in event_keys]
     ev = events.select("event_id", *ev_keys)
     joined = ev.join(counts, "event_id", "inner")
@@ -72,7 +72,7 @@ def with_share(df: DataFrame, value: str, out: str, scale: float = 1.0, over: li
 
 def event_coverage(events: DataFrame, relevant: DataFrame) -> DataFrame:
     """Per clean event row whose id has relevant mentions: its count and score."""
-    counts = _matched_counts(relevant)
+    counts = matched_counts(relevant)
     return (
         events.select("event_id", "goldstein")
         .join(counts, "event_id", "inner")
@@ -82,7 +82,7 @@ def event_coverage(events: DataFrame, relevant: DataFrame) -> DataFrame:
 
 def event_coverage_all(events: DataFrame, relevant: DataFrame) -> DataFrame:
     """Every clean event row with its quad class and count; NULL when unmentioned."""
-    counts = _matched_counts(relevant)
+    counts = matched_counts(relevant)
     return (
         events.select("event_id", "quad_class")
         .join(counts, "event_id", "left")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.codes import EXTREME_ROOT_CODES, STUDY_COUNTRIES, event_class, with_label
-from newslens.operators.coverage import COVERAGE_BY_QUAD_SQL, E, R, _matched_counts, coverage_by_quad, with_share
+from newslens.operators.filters import in_countries
+from newslens.operators.coverage import COVERAGE_BY_QUAD_SQL, E, R, matched_counts, coverage_by_quad, with_share
 from newslens.operators.profile import MENTIONS_BY_TYPE_SQL, mentions_by_type
 
 EVENT_COLUMNS = ["event_id", "event_month", "country", "root_code", "event_class"]
@@ -68,7 +69,7 @@ def extreme_events_by_month(events: DataFrame) -> DataFrame:
 
 
 def _in_countries(events: DataFrame, countries: list[str] | None) -> DataFrame:
-    return events if countries is None else events.where(F.col("country").isin(countries))
+    return events if countries is None else in_countries(events, countries)
 
 
 def extreme_mean_coverage(events: DataFrame, relevant: DataFrame, countries: list[str] | None = None) -> DataFrame:
@@ -80,7 +81,7 @@ def extreme_mean_coverage(events: DataFrame, relevant: DataFrame, countries: lis
     ext = _in_countries(extreme_events(events), countries)
     per_event = (
         ext.select("event_id", "country", "root_code")
-        .join(_matched_counts(relevant), "event_id", "inner")
+        .join(matched_counts(relevant), "event_id", "inner")
         .groupBy("country", "root_code", "event_id")
         .agg(F.sum("n").alias("n"))
     )
@@ -91,7 +92,7 @@ def event_coverage_by_type(events: DataFrame, relevant: DataFrame, countries: li
     """Matched mentions per (event, country, root code), for every root code."""
     ev = _in_countries(events, countries).select("event_id", "country", "root_code")
     return (
-        ev.join(_matched_counts(relevant), "event_id", "inner")
+        ev.join(matched_counts(relevant), "event_id", "inner")
         .groupBy("event_id", "country", "root_code")
         .agg(F.sum("n").alias("mentions"))
     )

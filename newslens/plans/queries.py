@@ -11,9 +11,7 @@ folder under the session's shared checkpoint directory.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from newslens import schemas
 from newslens.functions.codes import STUDY_COUNTRIES
 from newslens.operators import (
     attention,
