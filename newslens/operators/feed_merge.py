@@ -23,6 +23,7 @@ from newslens.sources.feed_lines import (
     MENTION_MERGE_FIELDS,
     PARSED_EVENT_LINES_SQL,
     PARSED_MENTION_LINES_SQL,
+    file_day,
     valid_rows,
 )
 
@@ -60,27 +61,42 @@ def write_events_table(merged: DataFrame, path: str) -> None:
     merged.select(*schemas.RAW_EVENTS.fieldNames()).write.mode("overwrite").parquet(path)
 
 
-def _appended(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def _stored_keys(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{table_dir}/appended")
+        return spark.read.parquet(path).select("file_day", *LINE_KEYS)
     except AnalysisException:
         return None
 
 
+def append_lines(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Appends the rows whose (file name, line number) is not yet stored at ``path``.
+
+    Stored rows are partitioned by the day of their file. Only the days the
+    new rows touch are read back for the comparison: the semi-join with the
+    touched days (one row per calendar day, so a safe broadcast) lets dynamic
+    partition pruning skip every other day, and the cost of an append does
+    not grow with the history already stored. The new rows are checkpointed
+    first, so what is written and what is returned are the same rows even
+    though the comparison reads the folder being appended to.
+    """
+    rows = rows.withColumn("file_day", file_day(F.col("file_name")))
+    keys = _stored_keys(spark, path)
+    if keys is not None:
+        touched = F.broadcast(rows.select("file_day").distinct())
+        keys = keys.join(touched, "file_day", "left_semi")
+        rows = rows.join(keys, ["file_day", *LINE_KEYS], "left_anti")
+    new = rows.checkpoint(eager=True)
+    new.write.mode("append").partitionBy("file_day").parquet(path)
+    return new
+
+
 def append_feed_mentions(spark: SparkSession, parsed_lines: DataFrame, table_dir: str) -> DataFrame:
     """Appends valid landed mention lines not yet in ``table_dir``; returns what was added.
 
-    The new lines are checkpointed before writing, so the rows appended and
-    the rows reported are the same even though the anti-join reads the
-    folder being appended to. The ledger of applied files is rebuilt from the
-    appended rows themselves, so it stays exact after any restart.
+    The ledger of applied files is rebuilt from the appended rows
+    themselves, so it stays exact after any restart.
     """
-    lines = valid_rows(parsed_lines, "mentions")
-    done = _appended(spark, table_dir)
-    if done is not None:
-        lines = lines.join(done.select(*LINE_KEYS), LINE_KEYS, "left_anti")
-    new = lines.checkpoint(eager=True)
-    new.write.mode("append").parquet(f"{table_dir}/appended")
+    new = append_lines(spark, valid_rows(parsed_lines, "mentions"), f"{table_dir}/appended")
     applied = spark.read.parquet(f"{table_dir}/appended").groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"), F.max("received_at").alias("last_received")
     )
@@ -92,10 +108,11 @@ def mentions_with_feed(spark: SparkSession, stored: DataFrame, table_dir: str) -
     """Stored mentions plus every appended landed line, tagged with its origin."""
     fields = schemas.RAW_MENTIONS.fieldNames()
     out = stored.select(*fields, F.lit("stored").alias("origin"))
-    done = _appended(spark, table_dir)
-    if done is not None:
-        out = out.unionByName(done.select(*fields, F.lit("feed").alias("origin")))
-    return out
+    try:
+        done = spark.read.parquet(f"{table_dir}/appended")
+    except AnalysisException:
+        return out
+    return out.unionByName(done.select(*fields, F.lit("feed").alias("origin")))
 
 
 # Reference SQL (DuckDB) for the fields the merge reports show.

@@ -30,6 +30,11 @@ KINDS = {
 LINE_KEYS = ["file_name", "line_no"]
 
 
+def file_day(file_name: Column) -> Column:
+    """The ``yyyyMMdd`` day of a landed file (an integer), from the batch time opening its name."""
+    return F.substring(file_name, 1, 8).try_cast("int")
+
+
 def file_kind(file_name: Column) -> Column:
     """'export' or 'mentions' from a landed file's name; NULL for other files."""
     return F.when(file_name.endswith(KINDS["export"][0]), F.lit("export")).when(

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from newslens.operators.feed_merge import append_lines
 from newslens.sources.feed_lines import KINDS, LINE_KEYS, file_kind, parse_lines, quarantine, valid_rows
 
 FEED_LINE_SCHEMA = T.StructType(
@@ -28,32 +29,17 @@ FEED_LINE_SCHEMA = T.StructType(
 )
 
 
-def _existing_keys(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select(*LINE_KEYS)
-    except AnalysisException:
-        return None
-
-
-def append_new(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Appends the rows whose (file name, line number) is not yet stored at ``path``."""
-    keys = _existing_keys(spark, path)
-    if keys is not None:
-        rows = rows.join(keys, LINE_KEYS, "left_anti")
-    rows.write.mode("append").parquet(path)
-
-
 def ingest_batch(spark: SparkSession, lines: DataFrame, out_dir: str) -> None:
     """Stores one batch of landed lines: typed rows, quarantine and the landing log."""
     lines = lines.persist()
     landed = lines.dropDuplicates(LINE_KEYS).select(
         "file_name", "line_no", "received_at", (F.coalesce(F.col("line"), F.lit("")).isin("", "\r")).alias("empty")
     )
-    append_new(spark, landed, f"{out_dir}/landed")
+    append_lines(spark, landed, f"{out_dir}/landed")
     for kind in KINDS:
         parsed = parse_lines(lines, kind)
-        append_new(spark, valid_rows(parsed, kind), f"{out_dir}/{kind}/rows")
-        append_new(spark, quarantine(parsed), f"{out_dir}/{kind}/quarantine")
+        append_lines(spark, valid_rows(parsed, kind), f"{out_dir}/{kind}/rows")
+        append_lines(spark, quarantine(parsed), f"{out_dir}/{kind}/quarantine")
     lines.unpersist()
 
 
