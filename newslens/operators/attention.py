@@ -22,7 +22,7 @@ table is bounded by the calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.dates import utc_date
@@ -122,24 +122,29 @@ def _own_per_id(days: DataFrame, instances: DataFrame, months: int) -> DataFrame
     return totals.where(F.col("mentions_count") > 0)
 
 
-def mention_pool(relevant: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
-    """``(event_id, mentions_pool)`` summed over each id's instances; NULL id included."""
-    days = mention_days(relevant)
-    return _pool_per_id(days, instance_days(days), months)
+def stage_mention_days(spark: SparkSession, relevant: DataFrame, path: str) -> DataFrame:
+    """Writes :func:`mention_days` to ``path`` and continues from the written table.
 
+    The pool and own-count branches each read the per-day table. Written
+    once to shared storage, it is aggregated and shuffled once instead of
+    once per branch, and its lineage is cut.
+    """
+    mention_days(relevant).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
-def own_window_mentions(relevant: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
-    """``(event_id, mentions_count)``: own mentions inside each instance's window, summed.
 
-    Ids whose total is zero are left out; NULL ids have no own mentions.
-    """
-    days = mention_days(relevant)
+def pool_from_days(days: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
+    """``(event_id, mentions_pool)`` from a per-day mention table."""
+    return _pool_per_id(days, instance_days(days), months)
+
+
+def own_from_days(days: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
+    """``(event_id, mentions_count)`` from a per-day mention table."""
     return _own_per_id(days, instance_days(days), months)
 
 
-def event_attention(relevant: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
-    """Own mentions, pool and their ratio, for ids present in both."""
-    days = mention_days(relevant)
+def attention_from_days(days: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
+    """Own mentions, pool and their ratio from a per-day mention table, for ids in both."""
     instances = instance_days(days)
     own = _own_per_id(days, instances, months)
     pool = _pool_per_id(days, instances, months)
@@ -151,6 +156,24 @@ def event_attention(relevant: DataFrame, months: int = WINDOW_MONTHS) -> DataFra
     )
 
 
+def mention_pool(relevant: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
+    """``(event_id, mentions_pool)`` summed over each id's instances; NULL id included."""
+    return pool_from_days(mention_days(relevant), months)
+
+
+def own_window_mentions(relevant: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
+    """``(event_id, mentions_count)``: own mentions inside each instance's window, summed.
+
+    Ids whose total is zero are left out; NULL ids have no own mentions.
+    """
+    return own_from_days(mention_days(relevant), months)
+
+
+def event_attention(relevant: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
+    """Own mentions, pool and their ratio, for ids present in both."""
+    return attention_from_days(mention_days(relevant), months)
+
+
 # Reference SQL (DuckDB): the literal window comparison of every instance
 # with every mention, which the operators above avoid.
 _WINDOWED = f"""

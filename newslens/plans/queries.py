@@ -343,16 +343,21 @@ def approx_sources_per_country(spark: SparkSession, folder: str) -> DataFrame:
 
 # Attention ------------------------------------------------------------------------
 
+def _staged_days(spark: SparkSession, folder: str) -> DataFrame:
+    return attention.stage_mention_days(spark, _relevant(spark, folder), new_work_dir(spark, "mention_days"))
+
+
 def mention_pool(spark: SparkSession, folder: str) -> DataFrame:
-    return attention.mention_pool(_relevant(spark, folder))
+    return attention.pool_from_days(_staged_days(spark, folder))
 
 
 def own_window_mentions(spark: SparkSession, folder: str) -> DataFrame:
-    return attention.own_window_mentions(_relevant(spark, folder))
+    return attention.own_from_days(_staged_days(spark, folder))
 
 
 def event_attention(spark: SparkSession, folder: str) -> DataFrame:
-    return attention.event_attention(_relevant(spark, folder))
+    """Per-event attention; the per-day mention table is staged once and read by every branch."""
+    return attention.attention_from_days(_staged_days(spark, folder))
 
 
 # Statistics -------------------------------------------------------------------------

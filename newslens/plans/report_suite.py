@@ -5,7 +5,8 @@ tables once (events partitioned by month), and writes the thirty standard
 reports as CSV folders, each replacing its earlier version. Reports read the
 staged copies, so the raw feed is parsed once however many reports run.
 Per-country series are computed once for all study countries and staged,
-then split into their twelve reports.
+then split into their twelve reports; the per-day mention table behind the
+attention report is staged too.
 
 Reports are independent Spark jobs; a small thread pool submits several at a
 time so that the cluster stays busy while small reports finish. Row counts
@@ -53,6 +54,7 @@ def suite_reports(
     watch_sources: DataFrame,
     code_labels: DataFrame,
     series: DataFrame,
+    mention_days: DataFrame,
     countries: list[str] = STUDY_COUNTRIES,
 ) -> dict[str, Report]:
     """The thirty standard reports, by name, over the staged tables."""
@@ -73,7 +75,7 @@ def suite_reports(
         "selected_source_mentions": lambda: outlets.selected_source_mentions(e, r, watch_sources, SUITE_LIST),
         "selected_source_events": lambda: outlets.selected_source_events(e, r, watch_sources, SUITE_LIST),
         "all_source_mentions": lambda: outlets.all_source_mentions(e, r),
-        "event_attention": lambda: attention.event_attention(r),
+        "event_attention": lambda: attention.attention_from_days(mention_days),
         "event_coverage_by_type": lambda: event_types.event_coverage_by_type(e, r, countries),
         "extreme_mean_coverage": lambda: event_types.extreme_mean_coverage(e, r, countries),
     }
@@ -125,8 +127,9 @@ def run_report_suite(
     series_dir = f"{out_dir}/_staged/country_series"
     timeline.study_country_series(events, relevant, countries).write.mode("overwrite").parquet(series_dir)
     series = spark.read.parquet(series_dir)
+    mention_days = attention.stage_mention_days(spark, relevant, f"{out_dir}/_staged/mention_days")
 
-    named = suite_reports(events, relevant, all_mentions, watch_sources, code_labels, series, countries)
+    named = suite_reports(events, relevant, all_mentions, watch_sources, code_labels, series, mention_days, countries)
     with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
         futures = [pool.submit(write_counted, name, build(), f"{out_dir}/{name}") for name, build in named.items()]
         counts = [f.result() for f in futures]
