@@ -21,7 +21,7 @@ from newslens.sources.feed_lines import (
     EVENT_MERGE_FIELDS,
     LINE_KEYS,
     MENTION_MERGE_FIELDS,
-    PARSED_EVENT_LINES_SQL,
+    PARSED_EVENT_LINES_ALL_SQL,
     PARSED_MENTION_LINES_SQL,
     file_day,
     valid_rows,
@@ -119,16 +119,21 @@ def mentions_with_feed(spark: SparkSession, stored: DataFrame, table_dir: str) -
 _EV = ", ".join(EVENT_MERGE_FIELDS)
 _MN = ", ".join(MENTION_MERGE_FIELDS)
 
+_ALL = ", ".join(schemas.RAW_EVENTS.fieldNames())
+# After the merge keys, ties fall to the remaining fields in feed order, each
+# descending with NULL lowest, the order the Spark merge compares them in.
+_TIE_BREAK = ", ".join(f"{f} DESC NULLS LAST" for f in schemas.RAW_EVENTS.fieldNames() if f not in ORDER_KEYS and f != "GLOBALEVENTID")
+
 UPSERT_FEED_EVENTS_SQL = f"""
 WITH c AS (
-  SELECT {_EV}, false AS from_feed, CAST(NULL AS TIMESTAMPTZ) AS received_at,
+  SELECT {_ALL}, false AS from_feed, CAST(NULL AS TIMESTAMPTZ) AS received_at,
          CAST(NULL AS VARCHAR) AS file_name, CAST(NULL AS BIGINT) AS line_no
   FROM news_events
   UNION ALL
-  SELECT {_EV}, true, received_at, file_name, line_no FROM ({PARSED_EVENT_LINES_SQL}) WHERE valid)
+  SELECT {_ALL}, true, received_at, file_name, line_no FROM ({PARSED_EVENT_LINES_ALL_SQL}) WHERE valid)
 SELECT {_EV}, from_feed FROM (
   SELECT *, row_number() OVER (PARTITION BY GLOBALEVENTID ORDER BY DATEADDED DESC NULLS LAST, from_feed DESC,
-         received_at DESC NULLS LAST, file_name DESC NULLS LAST, line_no DESC NULLS LAST) AS rn
+         received_at DESC NULLS LAST, file_name DESC NULLS LAST, line_no DESC NULLS LAST, {_TIE_BREAK}) AS rn
   FROM c WHERE GLOBALEVENTID IS NOT NULL)
 WHERE rn = 1
 """

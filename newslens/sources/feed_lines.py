@@ -181,3 +181,8 @@ PARSED_EVENT_LINES_SQL = _ingest_sql(
 PARSED_MENTION_LINES_SQL = _ingest_sql(
     ".mentions.CSV", 16, _shown(schemas.RAW_MENTIONS, MENTION_MERGE_FIELDS), _numeric(schemas.RAW_MENTIONS), received=True
 )
+
+PARSED_EVENT_LINES_ALL_SQL = _ingest_sql(
+    ".export.CSV", 61, _shown(schemas.RAW_EVENTS, schemas.RAW_EVENTS.fieldNames()), _numeric(schemas.RAW_EVENTS),
+    received=True,
+)

@@ -57,24 +57,14 @@ def test_latest_delivery_wins_and_ties_prefer_lines(spark):
     )
 
 
-def test_upsert_matches_sql_when_winners_are_unique(spark, tiny_dir, odd_dir):
+def test_upsert_matches_sql(spark, tiny_dir, odd_dir):
+    # The odd tables hold differing stored rows of one id with equal DATEADDED;
+    # both sides then break the tie on the remaining fields in feed order.
     for folder in (tiny_dir, odd_dir):
         con = duck(folder)
-        got = {tuple(r) for r in q.upsert_feed_events(spark, folder).select("GLOBALEVENTID", "DATEADDED", "from_feed").collect()}
-        want = {tuple(r) for r in con.execute(
-            f"SELECT GLOBALEVENTID, DATEADDED, from_feed FROM ({feed_merge.UPSERT_FEED_EVENTS_SQL})"
-        ).fetchall()}
+        got = _rounded(tuple(r) for r in q.upsert_feed_events(spark, folder).collect())
+        want = _rounded(con.execute(feed_merge.UPSERT_FEED_EVENTS_SQL).fetchall())
         assert got == want
-        # Ids whose best stored rows differ may take either; all others match field by field.
-        ties = {r[0] for r in con.execute(
-            "SELECT GLOBALEVENTID FROM (SELECT GLOBALEVENTID, DATEADDED, count(DISTINCT (EventRootCode, NumMentions, "
-            "GoldsteinScale, ActionGeo_CountryCode, Day_DATE)) AS k, "
-            "max(DATEADDED) OVER (PARTITION BY GLOBALEVENTID) AS top FROM news_events GROUP BY 1, 2) "
-            "WHERE DATEADDED = top AND k > 1"
-        ).fetchall()}
-        full = {tuple(r) for r in q.upsert_feed_events(spark, folder).collect() if r[0] not in ties}
-        want_full = {tuple(r) for r in con.execute(feed_merge.UPSERT_FEED_EVENTS_SQL).fetchall() if r[0] not in ties}
-        assert _rounded(full) == _rounded(want_full)
 
 
 def _rounded(rows):
