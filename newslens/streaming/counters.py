@@ -6,7 +6,9 @@ writes the groups it changed to its own folder, ``updates/batch_id=N``,
 replacing that folder if the batch is replayed after a failure; the current
 value of a group is the one from its latest batch. State is bounded by the
 number of groups: months for activity, event ids for coverage (use the
-RocksDB state store provider for the latter at full scale).
+RocksDB state store provider for the latter at full scale). :func:`compact`
+folds the update log into a snapshot so that reads stay proportional to the
+groups, not to the number of batches.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from newslens import schemas
 from newslens.operators.coverage import mentions_per_event
@@ -40,12 +43,52 @@ def _start(
     return writer.start()
 
 
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[DataFrame | None, int]:
+    try:
+        snapshots = spark.read.parquet(f"{out_dir}/snapshots")
+    except AnalysisException:
+        return None, -1
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    return snapshots.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+
 def latest_values(spark: SparkSession, out_dir: str, keys: list[str], value: str) -> DataFrame:
-    """The current value of every group: its value from the latest batch that changed it."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
+    """The current value of every group: its value from the latest batch that changed it.
+
+    Reads the newest snapshot, if any, and only the update batches written
+    after it (the batch number is a partition column, so older batches are
+    pruned from the scan).
+    """
+    snapshot, upto = _latest_snapshot(spark, out_dir)
+    updates = spark.read.parquet(f"{out_dir}/updates").where(F.col("batch_id") > upto)
+    if snapshot is not None:
+        updates = updates.unionByName(snapshot.withColumn("batch_id", F.lit(upto)))
     return updates.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
 
 
+def compact(spark: SparkSession, out_dir: str, keys: list[str], value: str) -> int:
+    """Folds every update batch written so far into a new snapshot; returns its last batch.
+
+    Safe to run while the stream is writing: the snapshot covers the batches
+    up to the newest one it saw, and later reads add the batches after it.
+    Earlier snapshots and update folders are left in place.
+    """
+    last = spark.read.parquet(f"{out_dir}/updates").agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return -1
+    snapshot, upto = _latest_snapshot(spark, out_dir)
+    if int(last) <= upto:
+        return upto
+    bounded = spark.read.parquet(f"{out_dir}/updates").where(
+        (F.col("batch_id") > upto) & (F.col("batch_id") <= int(last))
+    )
+    if snapshot is not None:
+        bounded = bounded.unionByName(snapshot.withColumn("batch_id", F.lit(upto)))
+    current = bounded.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
+    current.write.mode("overwrite").parquet(f"{out_dir}/snapshots/upto={int(last)}")
+    return int(last)
+
+
 def start_monthly_activity(
     spark: SparkSession,
     landing_dir: str,

@@ -64,3 +64,21 @@ def test_feed_ingest_stream(spark, tiny_dir):
     assert set(stats) == {r.file_name for r in lines.select("file_name").distinct().collect()}
     rows = spark.read.parquet(f"{out}/mentions/rows")
     assert rows.count() == rows.select("file_name", "line_no").distinct().count()
+
+
+def test_compaction_keeps_current_values(spark, tiny_dir):
+    mentions = read_table(spark, tiny_dir, "news_mentions")
+    landing, out, checkpoint = _dirs(spark)
+    cut = mentions.agg(F.percentile_approx("MentionTimeDate", 0.5)).first()[0]
+    first = mentions.where(F.col("MentionTimeDate") <= cut)
+    rest = mentions.where(~(F.col("MentionTimeDate") <= cut) | F.col("MentionTimeDate").isNull())
+    first.repartitionByRange(3, "MentionTimeDate").write.mode("append").parquet(landing)
+    counters.start_event_coverage(spark, landing, out, checkpoint).awaitTermination()
+    upto = counters.compact(spark, out, ["event_id"], "mentions")
+    assert upto >= 0
+    rest.repartitionByRange(3, "MentionTimeDate").write.mode("append").parquet(landing)
+    counters.start_event_coverage(spark, landing, out, checkpoint).awaitTermination()
+    want = sorted(map(tuple, coverage.mentions_per_event(relevant_mentions(spark, tiny_dir)).collect()), key=str)
+    assert sorted(map(tuple, counters.event_coverage(spark, out).collect()), key=str) == want
+    assert counters.compact(spark, out, ["event_id"], "mentions") > upto
+    assert sorted(map(tuple, counters.event_coverage(spark, out).collect()), key=str) == want
