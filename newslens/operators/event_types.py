@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 
 from newslens.functions.codes import EXTREME_ROOT_CODES, STUDY_COUNTRIES, event_class, with_label
 from newslens.operators.filters import in_countries
-from newslens.operators.coverage import COVERAGE_BY_QUAD_SQL, E, R, matched_counts, coverage_by_quad, with_share
+from newslens.operators.coverage import (
+    COVERAGE_BY_QUAD_SQL,
+    EVENT_COVERAGE_ALL_SQL,
+    E,
+    R,
+    coverage_by_quad,
+    event_coverage_all,
+    matched_counts,
+    with_share,
+)
 from newslens.operators.profile import MENTIONS_BY_TYPE_SQL, mentions_by_type
 
 EVENT_COLUMNS = ["event_id", "event_month", "country", "root_code", "event_class"]
@@ -55,6 +64,24 @@ def root_code_distribution(events: DataFrame, code_labels: DataFrame) -> DataFra
     )
 
 
+def quad_coverage_rate(events: DataFrame, relevant: DataFrame, code_labels: DataFrame) -> DataFrame:
+    """Per quad class: clean events, matched mentions and mentions per event.
+
+    Classes differ widely in size, so mentions per event (not the raw
+    mentions total) is what compares the attention a class receives. One
+    pass over the event rows gives both counts per class.
+    """
+    per_class = (
+        event_coverage_all(events, relevant)
+        .groupBy("quad_class")
+        .agg(F.count(F.lit(1)).alias("events"), F.coalesce(F.sum("mentions"), F.lit(0)).alias("mentions"))
+        .withColumn("mentions_per_event", F.try_divide(F.col("mentions").cast("double"), F.col("events")))
+    )
+    return with_label(per_class, code_labels, "quad_class", F.col("quad_class").cast("string")).select(
+        "quad_class", "label", "events", "mentions", "mentions_per_event"
+    )
+
+
 def extreme_share_by_country(events: DataFrame) -> DataFrame:
     """Per country and extreme root code, the share of all extreme events."""
     per_pair = extreme_events(events).groupBy("country", "root_code").agg(F.count(F.lit(1)).alias("events"))
@@ -240,3 +267,11 @@ WITH c AS (
   SELECT 'quad_mentions', CAST(quad_class AS VARCHAR), label, mentions FROM ({COVERAGE_BY_QUAD_SQL}))
 SELECT chart, code, label, value, 100.0 * value / sum(value) OVER (PARTITION BY chart) AS pct FROM c
 """
+
+QUAD_COVERAGE_RATE_SQL = f"""
+SELECT q.quad_class, l.label, q.events, q.mentions, CAST(q.mentions AS DOUBLE) / q.events AS mentions_per_event
+FROM (SELECT quad_class, count(*) AS events, CAST(coalesce(sum(mentions), 0) AS BIGINT) AS mentions
+      FROM ({EVENT_COVERAGE_ALL_SQL}) GROUP BY quad_class) q
+LEFT JOIN (SELECT code, label FROM code_labels WHERE code_kind = 'quad_class') l
+  ON CAST(q.quad_class AS VARCHAR) = l.code
+"""

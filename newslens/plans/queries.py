@@ -267,6 +267,10 @@ def events_by_quad(spark: SparkSession, folder: str) -> DataFrame:
     return event_types.events_by_quad(_events(spark, folder), tables(spark, folder).code_labels)
 
 
+def quad_coverage_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return event_types.quad_coverage_rate(*_er(spark, folder), tables(spark, folder).code_labels)
+
+
 def root_code_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return event_types.root_code_distribution(_events(spark, folder), tables(spark, folder).code_labels)
 

@@ -70,6 +70,7 @@ CASES = [
     (q.extreme_events, event_types.EXTREME_EVENTS_SQL),
     (q.goldstein_distribution, event_types.GOLDSTEIN_DISTRIBUTION_SQL),
     (q.events_by_quad, event_types.EVENTS_BY_QUAD_SQL),
+    (q.quad_coverage_rate, event_types.QUAD_COVERAGE_RATE_SQL),
     (q.root_code_distribution, event_types.ROOT_CODE_DISTRIBUTION_SQL),
     (q.extreme_share_by_country, event_types.EXTREME_SHARE_BY_COUNTRY_SQL),
     (q.extreme_events_by_month, event_types.EXTREME_EVENTS_BY_MONTH_SQL),
