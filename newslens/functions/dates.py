@@ -17,15 +17,15 @@ SECONDS_PER_DAY = 86_400
 
 def parse_day(col: Column | str) -> Column:
     """``yyyyMMdd`` text to a date; malformed or impossible dates give NULL."""
-    return F.try_to_date(F.col(col) if isinstance(col, str) else col, "yyyyMMdd")
+    return F.try_to_date(_as_col(col), "yyyyMMdd")
 
 
 def parse_month(col: Column | str) -> Column:
     """``yyyyMM`` text to the first day of that month; NULL when invalid."""
-    return F.try_to_date(F.col(col) if isinstance(col, str) else col, "yyyyMM")
+    return F.try_to_date(_as_col(col), "yyyyMM")
 
 
-def _digits(col: Column | str) -> Column:
+def _as_col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
@@ -36,7 +36,7 @@ def _valid_feed_time(v: Column) -> Column:
 
 def parse_feed_time(col: Column | str) -> Column:
     """14-digit ``yyyyMMddHHmmss`` number (UTC) to a timestamp; NULL when invalid."""
-    v = _digits(col)
+    v = _as_col(col)
     ts = F.try_make_timestamp(
         F.floor(v / 10**10).cast("int"),
         (F.floor(v / 10**8) % 100).cast("int"),
@@ -51,7 +51,7 @@ def parse_feed_time(col: Column | str) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar day of a timestamp, whatever the session time zone."""
-    secs = F.unix_seconds(_digits(ts))
+    secs = F.unix_seconds(_as_col(ts))
     return F.date_from_unix_date(F.floor(secs / SECONDS_PER_DAY).cast("int"))
 
 
@@ -62,14 +62,14 @@ def utc_month(ts: Column | str) -> Column:
 
 def month_label(day: Column | str) -> Column:
     """``MM-yyyy`` label of a date."""
-    return F.date_format(_digits(day), "MM-yyyy")
+    return F.date_format(_as_col(day), "MM-yyyy")
 
 
 def day_label(day: Column | str) -> Column:
     """``dd-MM-yyyy`` label of a date."""
-    return F.date_format(_digits(day), "dd-MM-yyyy")
+    return F.date_format(_as_col(day), "dd-MM-yyyy")
 
 
 def month_end_epoch(month_end: Column | str) -> Column:
     """Seconds from 1970-01-01 to a date at 00:00 UTC."""
-    return F.unix_date(_digits(month_end)).cast("long") * SECONDS_PER_DAY
+    return F.unix_date(_as_col(month_end)).cast("long") * SECONDS_PER_DAY
