@@ -41,9 +41,15 @@ def _series_reports(series: DataFrame, countries: list[str]) -> dict[str, Report
         mine = series.where(F.col("country") == c)
         event_months = mine.where(F.col("events").isNotNull())
         mention_months = mine.where(F.col("mentions").isNotNull())
-        out[f"events_{c}"] = lambda m=event_months: m.select(F.col("month").alias("event_month"), "events")
-        out[f"goldstein_{c}"] = lambda m=event_months: m.select(F.col("month").alias("event_month"), "mean_goldstein")
-        out[f"mentions_{c}"] = lambda m=mention_months: m.select(F.col("month").alias("mention_month"), "mentions")
+        out[f"events_{c}"] = lambda m=event_months: m.select(F.col("month").alias("event_month"), "events").orderBy(
+            "event_month"
+        )
+        out[f"goldstein_{c}"] = lambda m=event_months: m.select(
+            F.col("month").alias("event_month"), "mean_goldstein"
+        ).orderBy("event_month")
+        out[f"mentions_{c}"] = lambda m=mention_months: m.select(
+            F.col("month").alias("mention_month"), "mentions"
+        ).orderBy("mention_month")
     return out
 
 
@@ -83,6 +89,33 @@ def suite_reports(
     return named
 
 
+# Sort keys of the reports whose size is bounded by a code list or the
+# calendar; they are written in this order for readers of the CSV files.
+# Reports with a row per event or per outlet stay unsorted: a global sort of
+# those would cost a full shuffle for no analytical gain.
+ORDER_BY = {
+    "confidence_distribution": ["confidence"],
+    "mentions_by_type": ["mention_type"],
+    "top_sources": ["rank"],
+    "events_by_country_month": ["event_month", "country"],
+    "extreme_events_by_month": ["event_month", "root_code", "country"],
+    "events_by_month": ["event_month"],
+    "mentions_by_month": ["mention_month"],
+    "top_events": ["rank"],
+    "top_events_by_day": ["mention_day", "event_id"],
+    "root_code_distribution": ["root_code"],
+    "selected_source_mentions": ["source", "country"],
+    "selected_source_events": ["source", "country"],
+    "extreme_mean_coverage": ["country", "root_code"],
+}
+
+
+def ordered_report(name: str, df: DataFrame) -> DataFrame:
+    """The report sorted by its keys when it is a bounded one; otherwise as is."""
+    keys = ORDER_BY.get(name)
+    return df.orderBy(*keys) if keys else df
+
+
 def write_counted(name: str, df: DataFrame, folder: str) -> tuple[str, int]:
     """Writes one report and returns its row count, measured during the write."""
     obs = Observation(name)
@@ -131,7 +164,10 @@ def run_report_suite(
 
     named = suite_reports(events, relevant, all_mentions, watch_sources, code_labels, series, mention_days, countries)
     with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
-        futures = [pool.submit(write_counted, name, build(), f"{out_dir}/{name}") for name, build in named.items()]
+        futures = [
+            pool.submit(write_counted, name, ordered_report(name, build()), f"{out_dir}/{name}")
+            for name, build in named.items()
+        ]
         counts = [f.result() for f in futures]
     schema = T.StructType([T.StructField("report_name", T.StringType()), T.StructField("row_count", T.LongType())])
     return spark.createDataFrame(counts, schema)

@@ -36,3 +36,21 @@ def test_reports_match_jobs(spark, tiny_dir):
         spark, t.events, t.mentions, t.watch_sources, t.code_labels, out).collect()}
     assert again == counts
     assert read_report(spark, f"{out}/events_by_month", "event_month date, events long").count() == counts["events_by_month"]
+
+
+def test_bounded_reports_are_written_in_order(spark, tiny_dir):
+    out = f"{shared_dir(spark)}/test-suite-order-{uuid.uuid4().hex[:8]}"
+    t = news_tables(spark, tiny_dir)
+    run_report_suite(spark, t.events, t.mentions, t.watch_sources, t.code_labels, out)
+    months = [r[0] for r in spark.read.text(f"{out}/events_by_month").collect() if not r[0].startswith("event_month")]
+    files = sorted(spark.read.text(f"{out}/events_by_month").inputFiles())
+    lines = []
+    for f in files:
+        lines += [r[0] for r in spark.read.text(f).collect() if not r[0].startswith("event_month")]
+    keys = [line.split(",")[0] for line in lines]
+    assert keys == sorted(keys, key=lambda k: (k != "", k))
+    assert len(months) == len(lines)
+    ranks = []
+    for f in sorted(spark.read.text(f"{out}/top_sources").inputFiles()):
+        ranks += [int(r[0].split(",")[0]) for r in spark.read.text(f).collect() if not r[0].startswith("rank")]
+    assert ranks == sorted(ranks)
