@@ -30,6 +30,7 @@ from newslens.sources import reports
 
 log = logging.getLogger(__name__)
 
+# The watch list whose outlets the suite's two outlet reports follow.
 SUITE_LIST = "big5"
 
 Report = Callable[[], DataFrame]
