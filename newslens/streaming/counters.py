@@ -111,6 +111,9 @@ def monthly_activity(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_values(spark, out_dir, ["event_month"], "events")
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_event_coverage(
     spark: SparkSession,
     landing_dir: str,
@@ -119,8 +122,17 @@ def start_event_coverage(
     days: int = HORIZON_DAYS,
     files_per_batch: int = 1,
     available_now: bool = True,
+    rocksdb_state: bool = False,
 ) -> StreamingQuery:
-    """Keeps each event's count of relevant mentions up to date as mention files land."""
+    """Keeps each event's count of relevant mentions up to date as mention files land.
+
+    The state holds one row per event id. With ``rocksdb_state`` the session
+    keeps streaming state in RocksDB (on local disk, checkpointed to the
+    shared folder) instead of executor memory; the choice is recorded in the
+    checkpoint on the first start and must stay the same afterwards.
+    """
+    if rocksdb_state:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     raw = (
         spark.readStream.schema(schemas.RAW_MENTIONS)
         .option("maxFilesPerTrigger", files_per_batch)

@@ -82,3 +82,16 @@ def test_compaction_keeps_current_values(spark, tiny_dir):
     assert sorted(map(tuple, counters.event_coverage(spark, out).collect()), key=str) == want
     assert counters.compact(spark, out, ["event_id"], "mentions") > upto
     assert sorted(map(tuple, counters.event_coverage(spark, out).collect()), key=str) == want
+
+
+def test_event_coverage_with_rocksdb_state(spark, tiny_dir):
+    mentions = read_table(spark, tiny_dir, "news_mentions")
+    landing, out, checkpoint = _dirs(spark)
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    try:
+        mentions.repartitionByRange(3, "MentionTimeDate").write.mode("append").parquet(landing)
+        counters.start_event_coverage(spark, landing, out, checkpoint, rocksdb_state=True).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+    want = sorted(map(tuple, coverage.mentions_per_event(relevant_mentions(spark, tiny_dir)).collect()), key=str)
+    assert sorted(map(tuple, counters.event_coverage(spark, out).collect()), key=str) == want
