@@ -121,6 +121,34 @@ CLEAN_MENTIONS = T.StructType(
     ]
 )
 
+FEED_LINES = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+"""Landed feed lines: one raw line of a newly landed feed file per row."""
+
+COUNTRY_CODES = _struct(
+    [("fips", T.StringType()), ("iso2", T.StringType()), ("iso3", T.StringType()), ("country_name", T.StringType())]
+)
+CODE_LABELS = _struct(
+    [("label_id", T.LongType()), ("code_kind", T.StringType()), ("code", T.StringType()), ("label", T.StringType())]
+)
+WATCH_SOURCES = _struct([("list_name", T.StringType()), ("source_name", T.StringType()), ("position", T.LongType())])
+
+TABLES = {
+    "news_events": RAW_EVENTS,
+    "news_mentions": RAW_MENTIONS,
+    "feed_lines": FEED_LINES,
+    "country_codes": COUNTRY_CODES,
+    "code_labels": CODE_LABELS,
+    "watch_sources": WATCH_SOURCES,
+}
+"""Schemas of the stored tables, so reads never infer anything from files."""
+
 NUMERIC_TYPES = (T.LongType, T.FloatType, T.IntegerType, T.DoubleType)
 
 

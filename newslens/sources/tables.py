@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newslens import schemas
+
 NEWS_TABLES = (
     "news_events",
     "news_mentions",
@@ -26,8 +28,15 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One stored table of the feed, read lazily."""
-    return spark.read.parquet(table_path(folder, name))
+    """One stored table of the feed, read lazily with its fixed schema.
+
+    Passing the schema means no job runs to read file footers when the
+    DataFrame is built; unknown tables fall back to the files' own schema.
+    """
+    reader = spark.read
+    if name in schemas.TABLES:
+        reader = reader.schema(schemas.TABLES[name])
+    return reader.parquet(table_path(folder, name))
 
 
 @dataclass(frozen=True)

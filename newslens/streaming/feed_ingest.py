@@ -12,21 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from newslens import schemas
 from newslens.operators.feed_merge import append_lines
 from newslens.sources.feed_lines import KINDS, LINE_KEYS, file_kind, parse_lines, quarantine, valid_rows
 
-FEED_LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("received_at", T.TimestampType()),
-    ]
-)
+FEED_LINE_SCHEMA = schemas.FEED_LINES
 
 
 def ingest_batch(spark: SparkSession, lines: DataFrame, out_dir: str) -> None:
