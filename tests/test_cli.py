@@ -18,3 +18,15 @@ def test_job_writes_parquet(spark, tiny_dir):
     out = f"{shared_dir(spark)}/test-cli-{uuid.uuid4().hex[:8]}"
     assert main(["job", "top_events", tiny_dir, out]) == 0
     assert spark.read.parquet(out).count() == 20
+
+
+def test_suite_from_raw_files(spark, tiny_dir, capsys):
+    base = f"{shared_dir(spark)}/test-cli-raw-{uuid.uuid4().hex[:8]}"
+    for table, name in (("news_events", "events"), ("news_mentions", "mentions")):
+        spark.read.parquet(f"{tiny_dir}/{table}.parquet").write.option("sep", "\t").option("quote", "").csv(f"{base}/{name}")
+    assert main(["suite", tiny_dir, f"{base}/reports", "--event-files", f"{base}/events",
+                 "--mention-files", f"{base}/mentions"]) == 0
+    from_raw = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert main(["suite", tiny_dir, f"{base}/reports-tables"]) == 0
+    from_tables = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert len(from_raw) == 30 and from_raw == from_tables
