@@ -174,7 +174,7 @@ def event_attention(relevant: DataFrame, months: int = WINDOW_MONTHS) -> DataFra
     return attention_from_days(mention_days(relevant), months)
 
 
-# Reference SQL (DuckDB): the literal window comparison of every instance
+# DuckDB SQL stating the results: the literal window comparison of every instance
 # with every mention, which the operators above avoid.
 _WINDOWED = f"""
 WITH r AS (SELECT *, CAST(event_ts AS DATE) AS e_day, CAST(mention_ts AS DATE) AS m_day FROM {R}),

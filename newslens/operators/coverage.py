@@ -157,7 +157,7 @@ def coverage_by_quad(events: DataFrame, relevant: DataFrame, code_labels: DataFr
     )
 
 
-# Reference SQL (DuckDB) for the queries above. E and R are the clean events
+# DuckDB SQL stating the results for the queries above. E and R are the clean events
 # and the relevant mentions as parenthesised subqueries, shared by the SQL of
 # every operator module.
 E = f"({CLEAN_EVENTS_SQL})"

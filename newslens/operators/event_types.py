@@ -184,7 +184,7 @@ def category_shares(
     return with_share(charts, "value", "pct", 100.0, over=["chart"])
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the results.
 _EXTREME = f"""
 (SELECT event_id, event_month, country, root_code,
         CASE WHEN TRY_CAST(root_code AS INTEGER) BETWEEN 1 AND 3 THEN 'peaceful'

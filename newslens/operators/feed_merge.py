@@ -115,7 +115,7 @@ def mentions_with_feed(spark: SparkSession, stored: DataFrame, table_dir: str) -
     return out.unionByName(done.select(*fields, F.lit("feed").alias("origin")))
 
 
-# Reference SQL (DuckDB) for the fields the merge reports show.
+# DuckDB SQL stating the results for the fields the merge reports show.
 _EV = ", ".join(EVENT_MERGE_FIELDS)
 _MN = ", ".join(MENTION_MERGE_FIELDS)
 

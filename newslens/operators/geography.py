@@ -226,7 +226,7 @@ def pivot_country_month(events: DataFrame, relevant: DataFrame | None = None, me
     return wide.select("country", *[F.col(m).alias("m_" + m.replace("-", "_")) for m in labels])
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the results.
 _UNMAPPABLE = ", ".join(f"'{c}'" for c in UNMAPPABLE_FIPS)
 
 EVENTS_BY_COUNTRY_SQL = f"SELECT country, count(event_id) AS human_activity FROM {E} GROUP BY country"

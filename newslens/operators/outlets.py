@@ -138,7 +138,7 @@ def approx_sources_per_country(events: DataFrame, relevant: DataFrame, rsd: floa
     )
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the results.
 _UNMAPPABLE = ", ".join(f"'{c}'" for c in UNMAPPABLE_FIPS)
 _LISTED = "(SELECT DISTINCT source_name FROM watch_sources WHERE list_name = 'big5')"
 

@@ -121,7 +121,7 @@ def stage_mentions(spark: SparkSession, mentions: DataFrame, path: str) -> DataF
     return spark.read.schema(schemas.CLEAN_MENTIONS).parquet(path)
 
 
-# Reference SQL (DuckDB) for the two cleaned tables. Other queries' SQL
+# DuckDB SQL stating the results for the two cleaned tables. Other queries' SQL
 # embeds these as subqueries, so every check states the cleaning in full.
 CLEAN_EVENTS_SQL = """
 SELECT GLOBALEVENTID AS event_id,

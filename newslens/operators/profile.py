@@ -152,7 +152,7 @@ def validate_raw_tables(raw_events: DataFrame, raw_mentions: DataFrame) -> DataF
     )
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the results.
 ROW_COUNTS_SQL = f"""
 SELECT 'raw_events' AS stage, count(*) AS rows FROM news_events
 UNION ALL SELECT 'clean_events', count(*) FROM ({CLEAN_EVENTS_SQL})

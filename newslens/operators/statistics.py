@@ -272,7 +272,7 @@ def approx_coverage_quantiles(
     ).select(F.col("z.p").alias("p"), F.col("z.value").cast("long").alias("value"))
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the results.
 _COUNTRY_MEASURES = f"""
 (SELECT 'activity' AS measure, country, human_activity AS value FROM ({EVENTS_BY_COUNTRY_SQL})
  UNION ALL SELECT 'coverage', country, coverage FROM ({COUNTRY_ATTENTION_SQL}))

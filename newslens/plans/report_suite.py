@@ -240,8 +240,8 @@ def _report_suite_sql() -> str:
     )
 
 
-# Reference SQL (DuckDB): the row count of every standard report.
+# DuckDB SQL stating the results: the row count of every standard report.
 REPORT_SUITE_SQL = _report_suite_sql()
 
-# Reference SQL (DuckDB) for the score-coverage job.
+# DuckDB SQL stating the results for the score-coverage job.
 COVERAGE_BY_GOLDSTEIN_REPORT_SQL = coverage.COVERAGE_BY_GOLDSTEIN_SQL

@@ -110,7 +110,7 @@ def write_ingested(parsed: DataFrame, kind: str, rows_dir: str, quarantine_dir:
     quarantine(parsed).write.mode("overwrite").parquet(quarantine_dir)
 
 
-# Reference SQL (DuckDB) for the shown columns of both parsers.
+# DuckDB SQL stating the results for the shown columns of both parsers.
 def _ingest_sql(
     suffix: str, n_fields: int, shown: list[tuple[int, str, str]], numeric: list[int], received: bool = False
 ) -> str:

@@ -87,7 +87,7 @@ def file_statistics(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the per-file statistics over the whole table.
+# DuckDB SQL stating the results for the per-file statistics over the whole table.
 def _feed_stats_sql() -> str:
     from newslens.sources.feed_lines import INGEST_EVENT_LINES_SQL, INGEST_MENTION_LINES_SQL
 
