@@ -35,6 +35,7 @@ def test_raw_mentions_file_without_quoting(spark):
 
 
 def test_landed_line_rules(spark):
+    # Landed lines made up for the test, several deliberately malformed.
     t = dt.datetime(2017, 11, 20, 10)
     fields = ["1", "20171120100000", "20171120101500", "1", "a.org"] + [""] * 6 + ["50", "", "", "", ""]
     ok = "\t".join(fields)
@@ -71,6 +72,7 @@ def test_write_report_twice_keeps_one_copy(spark, tiny_dir):
 
 
 def test_country_counts_file(spark):
+    # A made-up counts file with a NULL code and a non-numeric count.
     path = _folder(spark, "counts")
     _write_text(spark, path, ["US,10", ",3", "SY,x"])
     got = sorted(((r.code, r["count"]) for r in reports.read_country_counts(spark, path).collect()), key=str)
@@ -78,6 +80,7 @@ def test_country_counts_file(spark):
 
 
 def test_merged_report_drops_repeated_headers(spark):
+    # A made-up merged report with repeated headers and a non-numeric count.
     path = _folder(spark, "merged")
     header = "MonthYear_Date,ActionGeo_CountryCode,count"
     _write_text(spark, path, [header, "201601,US,4", header, "201602,,2", "201603,SY,n/a", header])

@@ -29,6 +29,7 @@ def _lines(spark, rows):
 
 
 def test_latest_delivery_wins_and_ties_prefer_lines(spark):
+    # Stored rows and landed lines made up for the test; the last line is one field short.
     stored = raw_events(
         spark,
         [
@@ -83,6 +84,7 @@ def _mention_line(event_id, n_fields=16):
 
 
 def test_append_is_exactly_once(spark):
+    # Landed mention lines made up for the test, one of them landed twice.
     table_dir = f"{shared_dir(spark)}/test-append-{uuid.uuid4().hex[:8]}"
     name = "20171120101500-00.mentions.CSV"
     first = _lines(spark, [(name, 1, _mention_line(1), T0), (name, 1, _mention_line(1), T0), (name, 2, _mention_line(2), T0)])
