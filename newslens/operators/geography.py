@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from newslens.functions.codes import UNMAPPABLE_FIPS, is_mappable, with_iso
 from newslens.functions.dates import month_end_epoch, utc_month
-from newslens.operators.coverage import COUNTRY_ATTENTION_SQL, E, R, country_attention, matched_totals
+from newslens.operators.coverage import COUNTRY_ATTENTION_SQL, E, R, country_attention, matched_totals, with_share
 
 TOP_COUNTRIES = 10
 ACTIVITY_CUT = 33
@@ -41,6 +41,20 @@ def mentions_by_country_month(events: DataFrame, relevant: DataFrame) -> DataFra
     )
 
 
+def country_monthly_attention(events: DataFrame, relevant: DataFrame) -> DataFrame:
+    """Per country and report month: matched mentions and their 0-100 share of that month's matches.
+
+    Attention over time: each month's coverage of a country relative to all
+    matched coverage of the same month, so months with more reporting overall
+    do not look like more attention. The share is a window over one month's
+    country rows, bounded by the number of countries.
+    """
+    cells = mentions_by_country_month(events, relevant)
+    return with_share(cells, "mentions", "attention", 100.0, over=["mention_month"]).select(
+        "country", "mention_month", "mentions", "attention"
+    )
+
+
 def country_totals(events: DataFrame, relevant: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Events and mentions per mappable country over the whole period, with ISO codes."""
     ev = (
@@ -238,6 +252,12 @@ SELECT e.country, CAST(date_trunc('month', r.mention_ts) AS DATE) AS mention_mon
 FROM {R} r JOIN {E} e ON r.event_id = e.event_id GROUP BY 1, 2
 """
 
+COUNTRY_MONTHLY_ATTENTION_SQL = f"""
+SELECT country, mention_month, mentions,
+       100.0 * mentions / sum(mentions) OVER (PARTITION BY mention_month) AS attention
+FROM ({MENTIONS_BY_COUNTRY_MONTH_SQL})
+"""
+
 COUNTRY_TOTALS_SQL = f"""
 WITH ev AS (SELECT country, sum(events) AS events FROM ({EVENTS_BY_COUNTRY_MONTH_SQL})
             WHERE country IS NOT NULL AND country NOT IN ({_UNMAPPABLE}) GROUP BY country),

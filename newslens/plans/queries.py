@@ -203,6 +203,10 @@ def mentions_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
     return geography.mentions_by_country_month(*_er(spark, folder))
 
 
+def country_monthly_attention(spark: SparkSession, folder: str) -> DataFrame:
+    return geography.country_monthly_attention(*_er(spark, folder))
+
+
 def country_totals(spark: SparkSession, folder: str) -> DataFrame:
     return geography.country_totals(*_er(spark, folder), tables(spark, folder).country_codes)
 

@@ -99,3 +99,8 @@ def test_feed_time_parser_matches_python(spark, values):
         else:
             assert row.ts.replace(tzinfo=None) == want
             assert row.d == want.date()
+
+
+def test_monthly_attention_adds_up_per_month(spark, folder):
+    per_month = q.country_monthly_attention(spark, folder).groupBy("mention_month").agg(F.sum("attention").alias("a"))
+    assert all(abs(r.a - 100) < 1e-9 for r in per_month.collect())

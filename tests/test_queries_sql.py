@@ -57,6 +57,7 @@ CASES = [
     (q.events_by_country_month, geography.EVENTS_BY_COUNTRY_MONTH_SQL),
     (q.mentions_by_country_month, geography.MENTIONS_BY_COUNTRY_MONTH_SQL),
     (q.country_totals, geography.COUNTRY_TOTALS_SQL),
+    (q.country_monthly_attention, geography.COUNTRY_MONTHLY_ATTENTION_SQL),
     (q.country_recode, geography.COUNTRY_RECODE_SQL),
     (q.top_countries, geography.TOP_COUNTRIES_SQL),
     (q.country_threshold_split, geography.COUNTRY_THRESHOLD_SPLIT_SQL),
