@@ -7,6 +7,8 @@ import math
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from newslens.functions.stats import t_two_sided
 from newslens.operators import statistics
@@ -117,3 +119,18 @@ def test_approx_quantiles_within_rank_band(spark):
     for p, v in got.items():
         rank = values.index(v) + 1
         assert abs(rank - math.ceil(p * 100)) <= 1
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.integers(min_value=1, max_value=60), min_size=1, max_size=40))
+def test_histogram_matches_numpy(spark, counts):
+    import numpy as np
+
+    e, r = _world(spark, [(1.0, c) for c in counts])
+    got = [(h.bin, h.events) for h in statistics.coverage_histogram(r).orderBy("bin").collect()]
+    lo, hi = min(counts), max(counts)
+    if lo == hi:
+        assert got == [(1, len(counts))]
+        return
+    want, _ = np.histogram(counts, bins=hi, range=(lo, hi))
+    assert got == [(i + 1, int(n)) for i, n in enumerate(want)]
