@@ -22,6 +22,7 @@ UNMAPPABLE_FIPS = [
 # Australia, Syria, Pakistan.
 STUDY_COUNTRIES = ["US", "AS", "SY", "PK"]
 
+# Root event codes (inclusive ranges) of peaceful and violent events, and all six as text.
 PEACEFUL_ROOTS = (1, 3)
 VIOLENT_ROOTS = (18, 20)
 EXTREME_ROOT_CODES = ["01", "02", "03", "18", "19", "20"]

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from newslens.functions.dates import utc_date
 from newslens.operators.coverage import R
 
+# Length of an event's attention window, in calendar months.
 WINDOW_MONTHS = 2
 
 

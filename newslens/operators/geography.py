@@ -16,10 +16,14 @@ from newslens.functions.codes import UNMAPPABLE_FIPS, is_mappable, with_iso
 from newslens.functions.dates import month_end_epoch, utc_month
 from newslens.operators.coverage import COUNTRY_ATTENTION_SQL, E, R, country_attention, matched_totals, with_share
 
+# Size of the country ranking.
 TOP_COUNTRIES = 10
+# Cuts splitting countries into low and high groups: events, and attention on the 0-100 scale.
 ACTIVITY_CUT = 33
 ATTENTION_CUT = 0.05431
+# Left-closed band edges of country coverage for map legends.
 MAGNITUDE_EDGES = [0, 24_000, 240_000, 2_400_000, 24_000_000, 240_000_000]
+# The study's months: 2015-02 through 2017-09.
 GRID_FIRST_MONTH = "2015-02-01"
 GRID_MONTHS = 32
 

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from newslens.functions.codes import UNMAPPABLE_FIPS, is_mappable
 from newslens.operators.coverage import E, R, matched_totals, with_share
 
+# Size of the outlet ranking, and of each listed outlet's country ranking.
 TOP_SOURCES = 1000
 TOP_PER_SOURCE = 30
+# Watch list used when none is named.
 DEFAULT_LIST = "big5"
 
 

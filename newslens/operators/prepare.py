@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from newslens import schemas
 from newslens.functions.dates import SECONDS_PER_DAY, parse_day, parse_feed_time, parse_month
 
+# Study period of the events, inclusive.
 STUDY_START = dt.date(2015, 2, 18)
 STUDY_END = dt.date(2017, 9, 21)
+# A relevant mention has confidence above this and comes at most this many days after its event.
 MIN_CONFIDENCE = 20
 HORIZON_DAYS = 60
 

@@ -25,6 +25,7 @@ from newslens.operators.coverage import (
 from newslens.operators.geography import EVENTS_BY_COUNTRY_SQL, events_by_country
 
 MEASURES = ("goldstein", "quad_class", "mentions")
+# Probabilities of the monitoring quantiles, and the default coverage sample size.
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 SAMPLE_ROWS = 5000
 
