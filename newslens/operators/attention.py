@@ -104,8 +104,9 @@ def _pool_per_id(days: DataFrame, instances: DataFrame, months: int) -> DataFram
 
 
 def _own_per_id(days: DataFrame, instances: DataFrame, months: int) -> DataFrame:
-    with_id = days.where(F.col("event_id").isNotNull())
-    daily = with_id.groupBy("event_id", F.col("m_date").alias("at")).agg(F.sum("n").alias("n"))
+    # Rows of several event times on one day simply add up in the running sum,
+    # so the per-day table feeds the window without another aggregation.
+    daily = days.where(F.col("event_id").isNotNull()).select("event_id", F.col("m_date").alias("at"), "n")
     probes = (
         instances.where(F.col("event_id").isNotNull())
         .select("event_id", "instances", F.explode(_probes(F.col("e_date"), months)).alias("p"))
