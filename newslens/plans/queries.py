@@ -458,7 +458,7 @@ def append_feed_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return feed_merge.mentions_with_feed(spark, t.mentions, table_dir).select(*APPEND_COLUMNS)
 
 
-# Report readers ----------------------------------------------------------------------
+# Batch report suite ------------------------------------------------------------------
 
 def report_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The batch job: every standard report written under a fresh folder; one row per report."""
