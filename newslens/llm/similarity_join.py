@@ -210,10 +210,17 @@ def _linked_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def met(table: pa.Table) -> pa.Table:
         _, links = _links(unpack(table["signatures"], np.uint64), unpack(table["docs"], np.int64))
         links = np.unique(np.concatenate([links, unpack(table["links"], _LINK)]))
+        found = [(part, own.tobytes()) for part, (own,) in split_by(links["b"] % parts, links)]
+        return pa.table({"part": pa.array([p for p, _ in found], pa.int32()), "links": pa.array([x for _, x in found], pa.binary())})
+
+    def different(table: pa.Table) -> pa.Table:
+        links = np.unique(unpack(table["links"], _LINK))
         return pa.table({"a": links["a"], "b": links["b"]})
 
     packed = docs.mapInArrow(partial(_sign, size=size, percent=percent, parts=parts), "part int, signatures binary, docs binary, links binary")
-    family = components(packed.groupBy("part").applyInArrow(met, "a long, b long"))
+    # Two documents share many signatures, so their links gather once more before they become rows.
+    links = packed.groupBy("part").applyInArrow(met, "part int, links binary").groupBy("part").applyInArrow(different, "a long, b long")
+    family = components(links)
     blocks = family.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = family.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
