@@ -6,11 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Text bytes that one part holds on average.
 PART_BYTES = 8 << 20
+#: Text bytes that a task works on at a time; a longer text is worked on alone.
+PIECE_BYTES = 6 << 20
 
 
 def text_parts(docs: DataFrame, text: str = "text", part_bytes: int = PART_BYTES) -> int:
@@ -19,6 +22,18 @@ def text_parts(docs: DataFrame, text: str = "text", part_bytes: int = PART_BYTES
     return int(total // part_bytes) | 1
 
 
+def pieces(batches: Iterator[pa.RecordBatch], text: int | str = 1) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of bounded text size, so that a task's memory doesn't follow Spark's batch size."""
+    for batch in batches:
+        total = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        low = 0
+        while low < batch.num_rows:
+            before = total[low - 1] if low else 0
+            high = max(low + 1, int(np.searchsorted(total, before + PIECE_BYTES, "right")))
+            yield batch.slice(low, high - low)
+            low = high
+
+
 def part_of(id_col: str, text_col: str, parts: int) -> Column:
     """The part of a document, by its id; rows without an id spread by their text."""
     return F.pmod(F.coalesce(F.col(id_col), F.xxhash64(text_col)), F.lit(parts)).cast("int")

@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from newslens.llm.blocks import pieces
 from newslens.llm.words import _SPACE, text_buffer
 
 EDITS_PERCENT = 8
@@ -157,7 +158,7 @@ def benchmark_matches(
 
     def pass_over(index: ItemIndex) -> Callable:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in pieces(batches):
                 found = index.search(batch.column(1))
                 rows = pa.array([row for row, _ in found], pa.int64())
                 yield pa.RecordBatch.from_arrays(
@@ -180,9 +181,9 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, edits_percent: int
 
     def pass_over(index: ItemIndex) -> Callable:
         def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in pieces(batches, text_col):
                 clean = np.ones(batch.num_rows, bool)
-                clean[[row for row, _ in index.search(batch.column(batch.schema.get_field_index(text_col)))]] = False
+                clean[[row for row, _ in index.search(batch.column(text_col))]] = False
                 yield batch.filter(pa.array(clean))
 
         return drop

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslens.llm.blocks import pieces
 from newslens.llm.ngrams import ngram_rows
 from newslens.llm.samples import held_out
 
@@ -114,7 +115,7 @@ def train(docs: DataFrame, per_language: int = PER_LANGUAGE, id_col: str = "doc_
     chosen = known.join(counts, "lang").where(draw < per_language / F.col("count")).select("lang", "text")
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             rows = [row.astype(np.float16).tobytes() for x in ngram_rows(batch.column(1), SIZES, BITS) for row in x]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], names=["lang", "x"])
 
@@ -127,7 +128,7 @@ def languages(docs: DataFrame, model: Languages, id_col: str = "doc_id", text_co
     """Per document ``held_out``, ``lang_pred`` and ``score``; ``und`` where a text is null or has no letter."""
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, 2):
             names, scores = model.predict(batch.column(2))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(names, pa.string()), pa.array(scores)], names=[id_col, "held_out", "lang_pred", "score"])
 

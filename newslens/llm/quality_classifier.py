@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslens.llm.blocks import pieces
 from newslens.llm.samples import held_out, labelled_sample
 from newslens.llm.words import Words, window_hashes
 
@@ -104,7 +105,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, id_col:
     """Trees fitted on the ``quality`` labels of documents that aren't held out."""
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             x = statistics(batch.column(1))
             yield pa.RecordBatch.from_arrays([pa.array(list(x), pa.list_(pa.float64())), batch.column(2)], names=["x", "label"])
 
@@ -118,7 +119,7 @@ def quality_scores(docs: DataFrame, model: Trees, id_col: str = "doc_id", text_c
     """Per document ``held_out``, ``score`` and ``predicted``; null and empty texts get a score like any other."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, 2):
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(model.score(statistics(batch.column(2))))], names=[id_col, "held_out", "score"])
 
     texts = docs.select(F.col(id_col).cast("long").alias(id_col), F.coalesce(held_out(id_col, 4, 2), F.lit(False)).alias("held_out"), text_col)
@@ -130,8 +131,8 @@ def keep_good(docs: DataFrame, model: Trees, least: float = GOOD, text_col: str
     """The documents whose score is at least ``least``, with all their columns."""
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(model.score(statistics(batch.column(batch.schema.get_field_index(text_col)))) >= least))
+        for batch in pieces(batches, text_col):
+            yield batch.filter(pa.array(model.score(statistics(batch.column(text_col))) >= least))
 
     return docs.mapInArrow(chosen, docs.schema)
 

@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm.blocks import split_by, text_parts, unpack
+from newslens.llm.blocks import pieces, split_by, text_parts, unpack
 from newslens.llm.components import components, cut_lineage
 from newslens.llm.words import Words, mix, window_hashes
 
@@ -58,7 +58,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 def _set_keys(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Size and 128-bit digest of each document's set."""
-    for batch in batches:
+    for batch in pieces(batches):
         rows = [(len(s), s.sum(), mix(s).sum()) for s in shingle_sets(batch.column(1), size)]
         n, a, b = (np.array(x) for x in zip(*rows)) if rows else (np.zeros(0, np.int64),) * 3
         yield pa.RecordBatch.from_arrays(
@@ -130,7 +130,7 @@ def _links(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _sign(batches: Iterator[pa.RecordBatch], size: int, percent: int, parts: int) -> Iterator[pa.RecordBatch]:
     """One row per signature of the batch, and links between its documents that share one, packed by part."""
-    for batch in batches:
+    for batch in pieces(batches):
         ids = batch.column(0).to_numpy()
         order = np.argsort(ids, kind="stable")
         seen, signed, docs = set(), [], []

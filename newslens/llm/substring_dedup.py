@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from newslens.llm.blocks import part_of, split_by, text_parts, unpack
+from newslens.llm.blocks import part_of, pieces, split_by, text_parts, unpack
 from newslens.llm.words import Words, mix, window_hashes
 
 WINDOW = 20
@@ -70,7 +70,7 @@ def _spans(docs: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
 
 def _hash_runs(batches: Iterator[pa.RecordBatch], window: int, anchor: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Repeats inside the batch as spans, and one copy of every run, packed by part."""
-    for batch in batches:
+    for batch in pieces(batches):
         docs = batch.column(0).to_numpy()
         order = np.argsort(docs, kind="stable")
         docs, words = docs[order], Words.of(batch.column(1).take(pa.array(order)))

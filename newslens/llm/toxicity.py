@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslens.llm.blocks import pieces
 from newslens.llm.samples import held_out, labelled_sample
 from newslens.llm.words import Words, mix
 
@@ -139,7 +140,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, id_col:
     """Word scores from the ``toxic`` labels of documents that aren't held out; without toxic ones no word scores."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             words, *hashes = tokens(batch.column(1))
             row = words.row_of_word()
             opening = np.zeros(len(row), np.uint64)
@@ -177,7 +178,7 @@ def toxicity_scores(docs: DataFrame, model: WordScores, id_col: str = "doc_id",
     """Per document ``held_out``, ``score`` and ``predicted``; null and empty texts score lowest."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, 2):
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(model.score(batch.column(2)))], names=[id_col, "held_out", "score"])
 
     texts = docs.select(F.col(id_col).cast("long").alias(id_col), F.coalesce(held_out(id_col, 5, 0), F.lit(False)).alias("held_out"), text_col)
