@@ -30,7 +30,8 @@ def pieces(batches: Iterator[pa.RecordBatch], text: int | str = 1) -> Iterator[p
         while low < batch.num_rows:
             before = total[low - 1] if low else 0
             high = max(low + 1, int(np.searchsorted(total, before + PIECE_BYTES, "right")))
-            yield batch.slice(low, high - low)
+            # copied, since Arrow's string functions can misplace the offsets of a slice
+            yield batch if high - low >= batch.num_rows else batch.take(pa.array(np.arange(low, min(high, batch.num_rows))))
             low = high
 
 
