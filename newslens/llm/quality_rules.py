@@ -29,16 +29,21 @@ BINS, MOST_RULES, MOST_CONDITIONS = 32, 8, 3
 #: Share of bad documents that a rule must reach on the pruning part.
 LEAST_PRECISION = 0.9
 
+#: What rules look at, as SQL over the counts.
 FEATURES = {
-    "symbols_per_word": F.col("n_symbols") / F.greatest("n_words", F.lit(1)),
-    "upper_share": F.col("n_upper") / F.greatest("word_chars", F.lit(1)),
-    "repeated_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "repeated_lines": F.col("n_dup_lines").cast("double"),
-    "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
-    "words": F.col("n_words").cast("double"),
+    "symbols_per_word": "n_symbols / greatest(n_words, 1)",
+    "upper_share": "n_upper / greatest(word_chars, 1)",
+    "repeated_share": "n_repeat_words / greatest(n_words, 1)",
+    "repeated_lines": "double(n_dup_lines)",
+    "word_length": "word_chars / greatest(n_words, 1)",
+    "words": "double(n_words)",
 }
 
 
+def _features() -> list[Column]:
+    return [F.expr(x).alias(name) for name, x in FEATURES.items()]
+
+
 def document_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` and ``n_upper``.
 
@@ -139,7 +144,7 @@ def learn_rules(counts: DataFrame, labels: DataFrame, id_col: str = "doc_id") ->
     """Conjunctions that mark bad documents (``quality`` 0), in order; none without labels of both kinds."""
     known = labels.where(F.col(id_col).isNotNull() & F.col("quality").isNotNull() & ~held_out(id_col, 4, 2))
     rows = counts.join(known.select(id_col, F.col("quality").cast("int").alias("label")), id_col)
-    rows = cut_lineage(rows.select("label", (F.crc32(F.col(id_col).cast("string")) % 3 == 0).alias("pruning"), *(x.alias(name) for name, x in FEATURES.items())))
+    rows = cut_lineage(rows.select("label", (F.crc32(F.col(id_col).cast("string")) % 3 == 0).alias("pruning"), *_features()))
     shares = [n / BINS for n in range(1, BINS)]
     # Limits come from either class, since bad documents may be few.
     found = rows.groupBy("label").agg(*(F.percentile_approx(f, shares, 1000).alias(f) for f in FEATURES)).collect()
@@ -171,5 +176,5 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     counts = cut_lineage(document_counts(spark.read.parquet(f"{folder}/documents.parquet")))
     rules = learn_rules(counts, spark.read.parquet(f"{folder}/labels.parquet"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    rows = counts.select("*", failed.alias("base_failed"), *(x.alias(name) for name, x in FEATURES.items()))
+    rows = counts.select("*", failed.alias("base_failed"), *_features())
     return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~failed & verdict(rules)).alias("kept"))
