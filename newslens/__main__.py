@@ -7,7 +7,7 @@
 
 ``job`` writes the job's result as Parquet to the output folder (replacing
 it); ``suite`` writes the thirty CSV reports under the output folder and
-prints one line per report with its row count.
+prints one line per report with its row count, then the periods covered.
 """
 
 from __future__ import annotations
@@ -48,8 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "job":
         getattr(queries, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
         return 0
-    from newslens.plans.report_suite import run_report_suite
-    from newslens.sources import feed_files
+    from newslens.plans.report_suite import PERIODS, run_report_suite
+    from newslens.sources import feed_files, reports
     from newslens.sources.tables import news_tables
 
     t = news_tables(spark, args.tables)
@@ -58,6 +58,8 @@ def main(argv: list[str] | None = None) -> int:
     counts = run_report_suite(spark, events, mentions, t.watch_sources, t.code_labels, args.out)
     for row in counts.orderBy("report_name").collect():
         print(f"{row.report_name}\t{row.row_count}")
+    for row in reports.read_report(spark, f"{args.out}/periods", PERIODS).collect():
+        print(f"{row.measure}\t{row.value}")
     return 0
 
 

@@ -50,10 +50,8 @@ def is_mappable(col: Column | str = "country") -> Column:
 
 
 def labels_of(code_labels: DataFrame, kind: str) -> DataFrame:
-    """``(code, label)`` rows of one code kind, ready for a broadcast join."""
-    return F.broadcast(
-        code_labels.where(F.col("code_kind") == kind).select("code", "label")
-    )
+    """``(code, label)`` rows of one code kind, ready for a join."""
+    return code_labels.where(F.col("code_kind") == kind).select("code", "label")
 
 
 def with_label(df: DataFrame, code_labels: DataFrame, kind: str, code: Column) -> DataFrame:
@@ -73,13 +71,11 @@ def with_iso(df: DataFrame, country_codes: DataFrame, col: str = "country") -> D
     NULL code stays NULL everywhere. The mapping is applied once, to the
     FIPS column, never to its own output.
     """
-    codes = F.broadcast(
-        country_codes.select(
-            F.col("fips").alias("_fips"),
-            F.col("iso2").alias("_iso2"),
-            F.col("iso3").alias("_iso3"),
-            F.col("country_name").alias("_name"),
-        )
+    codes = country_codes.select(
+        F.col("fips").alias("_fips"),
+        F.col("iso2").alias("_iso2"),
+        F.col("iso3").alias("_iso3"),
+        F.col("country_name").alias("_name"),
     )
     joined = df.join(codes, F.col(col) == F.col("_fips"), "left")
     return joined.select(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import sys
+from itertools import count
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -22,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _EPS = 1e-15
 _TINY = 1e-300
+#: From so many degrees of freedom on, a normal approximation is exact to double precision.
+_MANY = 1e6
 
 
 def _beta_fraction(a: float, b: float, x: float) -> float:
@@ -30,7 +33,7 @@ def _beta_fraction(a: float, b: float, x: float) -> float:
     c, d = 1.0, 1.0 - qab * x / qap
     d = 1.0 / (d if abs(d) > _TINY else _TINY)
     h = d
-    for m in range(1, 10_000):
+    for m in count(1):
         m2 = 2 * m
         aa = m * (b - m) * x / ((qam + m2) * (a + m2))
         d = 1.0 + aa * d
@@ -46,8 +49,7 @@ def _beta_fraction(a: float, b: float, x: float) -> float:
         step = d * c
         h *= step
         if abs(step - 1.0) < _EPS:
-            break
-    return h
+            return h
 
 
 def regularized_beta(a: float, b: float, x: float) -> float:
@@ -69,6 +71,10 @@ def t_two_sided(t: float | None, dof: float | None) -> float | None:
         return None
     if math.isinf(t):
         return 0.0
+    if dof > _MANY:
+        # Wallace's transformation; the beta function would lose digits here
+        z = (8 * dof + 1) / (8 * dof + 3) * math.sqrt(dof * math.log1p(t * t / dof))
+        return math.erfc(z / math.sqrt(2))
     return regularized_beta(dof / 2.0, 0.5, dof / (dof + t * t))
 
 

@@ -115,6 +115,13 @@ def country_attention(events: DataFrame, relevant: DataFrame) -> DataFrame:
     return with_share(per_country, "coverage", "attention", 100.0)
 
 
+def top_countries_by_attention(events: DataFrame, relevant: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` countries with the most coverage, with their share of all matched mentions; ties to the smaller code, NULL last."""
+    order = F.desc("coverage"), F.asc_nulls_last("country")
+    top = country_attention(events, relevant).orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "country", "coverage", "attention")
+
+
 # Event attributes a coverage total can be grouped by, each rendered as text.
 ATTRIBUTES = {
     "EventRootCode": lambda: F.col("root_code"),
@@ -210,3 +217,8 @@ FROM (SELECT quad_class, CAST(sum(mentions) AS BIGINT) AS mentions
 LEFT JOIN (SELECT code, label FROM code_labels WHERE code_kind = 'quad_class') l
   ON CAST(q.quad_class AS VARCHAR) = l.code
 """
+
+TOP_COUNTRIES_BY_ATTENTION_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY coverage DESC, country NULLS LAST) AS INTEGER) AS rank, country, coverage, attention
+FROM ({COUNTRY_ATTENTION_SQL}) ORDER BY coverage DESC, country NULLS LAST LIMIT 20
+"""

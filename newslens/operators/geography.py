@@ -220,30 +220,35 @@ def grid_months(first_month: str = GRID_FIRST_MONTH, months: int = GRID_MONTHS)
     return out
 
 
-def pivot_country_month(events: DataFrame, relevant: DataFrame | None = None, measure: str = "events") -> DataFrame:
-    """Country × month matrix of events (or matched mentions); gaps stay NULL.
+def pivot_country_month(events: DataFrame) -> DataFrame:
+    """Country × month matrix of clean events; gaps stay NULL.
 
-    One column per study month, named ``m_yyyy_MM``; the pivot values are
-    listed explicitly, so no job runs to discover them. NULL country drops.
+    One column per study month, named ``m_yyyy_MM``; clean events lie inside
+    the study, so its months are listed and no job runs to discover them. NULL
+    country drops.
     """
-    if measure == "events":
-        cells = events_by_country_month(events).select("country", F.col("event_month").alias("month"), F.col("events").alias("value"))
-    elif measure == "mentions":
-        if relevant is None:
-            raise ValueError("the mentions measure needs the relevant mentions")
-        cells = mentions_by_country_month(events, relevant).select(
-            "country", F.col("mention_month").alias("month"), F.col("mentions").alias("value")
-        )
-    else:
-        raise ValueError(f"unknown measure {measure!r}; expected 'events' or 'mentions'")
     labels = grid_months()
-    keyed = cells.where(F.col("country").isNotNull()).select(
-        "country", F.date_format("month", "yyyy-MM").alias("label"), "value"
-    )
-    wide = keyed.groupBy("country").pivot("label", labels).agg(F.avg("value"))
+    cells = events_by_country_month(events).where(F.col("country").isNotNull())
+    keyed = cells.select("country", F.date_format("event_month", "yyyy-MM").alias("label"), "events")
+    wide = keyed.groupBy("country").pivot("label", labels).agg(F.avg("events"))
     return wide.select("country", *[F.col(m).alias("m_" + m.replace("-", "_")) for m in labels])
 
 
+def pivot_country_month_mentions(events: DataFrame, relevant: DataFrame) -> DataFrame:
+    """Country × month matrix of matched mentions: every report month found, and each country's count in it.
+
+    Reports go on after the last event, so the months come from the data and
+    the matrix is a pair of lists. Gaps stay NULL; NULL country drops.
+    """
+    cells = mentions_by_country_month(events, relevant).where(F.col("country").isNotNull())
+    month = F.date_format("mention_month", "yyyyMM")
+    keyed = cells.select("country", month.alias("month"), "mentions")
+    months = F.sort_array(F.collect_set("month").over(Window.partitionBy()))  # over the counted cells, not the reports
+    wide = keyed.withColumn("months", months).groupBy("country", "months")
+    by_month = wide.agg(F.map_from_entries(F.collect_list(F.struct("month", "mentions"))).alias("_by_month"))
+    return by_month.select("country", "months", F.transform("months", lambda m: F.try_element_at("_by_month", m)).alias("mentions"))
+
+
 # DuckDB SQL stating the results.
 _UNMAPPABLE = ", ".join(f"'{c}'" for c in UNMAPPABLE_FIPS)
 
@@ -352,3 +357,11 @@ PIVOT_COUNTRY_MONTH_SQL = "SELECT country, " + ", ".join(
     f"avg(events) FILTER (WHERE strftime(event_month, '%Y-%m') = '{m}') AS m_{m.replace('-', '_')}"
     for m in grid_months()
 ) + f" FROM ({EVENTS_BY_COUNTRY_MONTH_SQL}) WHERE country IS NOT NULL GROUP BY country"
+
+PIVOT_COUNTRY_MONTH_MENTIONS_SQL = f"""
+WITH c AS (SELECT country, strftime(mention_month, '%Y%m') AS month, mentions
+           FROM ({MENTIONS_BY_COUNTRY_MONTH_SQL}) WHERE country IS NOT NULL),
+m AS (SELECT DISTINCT month FROM c), g AS (SELECT DISTINCT country FROM c)
+SELECT g.country, list(m.month ORDER BY m.month) AS months, list(c.mentions ORDER BY m.month) AS mentions
+FROM g CROSS JOIN m LEFT JOIN c ON c.country = g.country AND c.month = m.month GROUP BY g.country
+"""

@@ -30,9 +30,8 @@ def top_sources(relevant: DataFrame, k: int = TOP_SOURCES) -> DataFrame:
 
 
 def watch_list(watch_sources: DataFrame, list_name: str = DEFAULT_LIST) -> DataFrame:
-    """Distinct outlet names of one watch list, ready to broadcast."""
-    names = watch_sources.where(F.col("list_name") == list_name).select(F.col("source_name").alias("source")).distinct()
-    return F.broadcast(names)
+    """Distinct outlet names of one watch list."""
+    return watch_sources.where(F.col("list_name") == list_name).select(F.col("source_name").alias("source")).distinct()
 
 
 def from_sources(relevant: DataFrame, sources: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ HORIZON_DAYS = 60
 
 def rounded_goldstein(col: str = "GoldsteinScale"):
     """The stability score rounded to two places, as an exact decimal."""
-    return F.round(F.col(col).try_cast("decimal(12,6)"), 2).try_cast("decimal(4,2)")
+    return F.round(F.col(col).try_cast("decimal(20,12)"), 2).try_cast("decimal(4,2)")
 
 
 def clean_events(
@@ -112,7 +112,8 @@ def stage_events(spark: SparkSession, clean: DataFrame, path: str) -> DataFrame:
     folders. The read-back uses the fixed schema, so types never depend on
     partition inference.
     """
-    clean.write.mode("overwrite").partitionBy("event_month").parquet(path)
+    # Gathered by month first, so that the number of files follows the data and not tasks times months.
+    clean.hint("rebalance", "event_month").write.mode("overwrite").partitionBy("event_month").parquet(path)
     staged = spark.read.schema(schemas.CLEAN_EVENTS).parquet(path)
     return staged.select(*schemas.CLEAN_EVENTS.fieldNames())
 
@@ -136,7 +137,7 @@ SELECT GLOBALEVENTID AS event_id,
        EventCode AS event_code,
        EventRootCode AS root_code,
        QuadClass AS quad_class,
-       CAST(round(CAST(GoldsteinScale AS DECIMAL(12,6)), 2) AS DECIMAL(4,2)) AS goldstein,
+       CAST(round(CAST(GoldsteinScale AS DECIMAL(20,12)), 2) AS DECIMAL(4,2)) AS goldstein,
        AvgTone AS avg_tone,
        ActionGeo_CountryCode AS country
 FROM (SELECT *,

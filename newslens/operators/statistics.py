@@ -194,45 +194,51 @@ def _pairs(events: DataFrame, relevant: DataFrame) -> DataFrame:
 
 
 def _correlation(pairs: DataFrame, name: str) -> DataFrame:
-    """n, coefficient, t statistic and two-sided p-value of (x, y) pairs."""
-    stats = pairs.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.covar_samp("x", "y").alias("_cov"),
-        F.stddev_samp("x").alias("_sx"),
-        F.stddev_samp("y").alias("_sy"),
+    """n, coefficient, t statistic and two-sided p-value of (x, y) pairs that each stand for ``weight`` equal ones.
+
+    A perfect correlation has an infinite t and a p-value of 0.
+    """
+    n = F.sum("weight")
+    whole = Window.partitionBy()
+    means = pairs.select("*", *(
+        (F.sum(F.col(c) * F.col("weight")).over(whole) / F.sum("weight").over(whole)).alias(f"_mean_{c}") for c in ("x", "y")
+    ))
+    dx, dy, w = F.col("x") - F.col("_mean_x"), F.col("y") - F.col("_mean_y"), F.col("weight")
+    stats = means.agg(
+        F.coalesce(n, F.lit(0)).cast("long").alias("n"),
+        F.sum(w * dx * dy).alias("_xy"), F.sum(w * dx * dx).alias("_xx"), F.sum(w * dy * dy).alias("_yy"),
     )
     r = F.when(
-        (F.col("n") >= 3) & (F.col("_sx") > 0) & (F.col("_sy") > 0),
-        F.greatest(F.least(F.col("_cov") / (F.col("_sx") * F.col("_sy")), F.lit(1.0)), F.lit(-1.0)),
+        (F.col("n") >= 3) & (F.col("_xx") > 0) & (F.col("_yy") > 0),
+        F.greatest(F.least(F.col("_xy") / F.sqrt(F.col("_xx") * F.col("_yy")), F.lit(1.0)), F.lit(-1.0)),
     )
     with_r = stats.select("n", r.alias(name))
-    t = F.col(name) * F.sqrt(F.try_divide(F.col("n") - 2, 1 - F.col(name) * F.col(name)))
+    rest = 1 - F.col(name) * F.col(name)
+    t = F.when(rest < 1e-15, F.signum(name) * F.lit(float("inf"))).otherwise(F.col(name) * F.sqrt(F.try_divide(F.col("n") - 2, rest)))
     with_t = with_r.select("n", name, t.alias("t"))
     return with_t.select("n", name, "t", t_p_value(F.col("t"), F.col("n") - 2).alias("p_value"))
 
 
+def _counted_pairs(events: DataFrame, relevant: DataFrame) -> DataFrame:
+    """Each distinct pair of an event's coverage and score once, with how many events have it: few rows at any size."""
+    return _pairs(events, relevant).groupBy("x", "y").agg(F.count(F.lit(1)).alias("weight"))
+
+
 def pearson(events: DataFrame, relevant: DataFrame) -> DataFrame:
     """Pearson correlation of an event's coverage with its score, with its p-value."""
-    return _correlation(_pairs(events, relevant), "r")
+    return _correlation(_counted_pairs(events, relevant), "r")
 
 
-def _mid_ranks(pairs: DataFrame, col: str) -> DataFrame:
-    """Average rank of each distinct value (ties share the mean of their ranks).
-
-    Ranks come from value counts and a running total over the distinct
-    values, which are few for scores and counts; the facts are never sorted
-    as a whole.
-    """
-    counts = pairs.groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
-    running = F.sum("_c").over(Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return counts.select(col, (running - (F.col("_c") - 1) / 2.0).alias(f"{col}_rank"))
+def _mid_rank(col: str) -> Column:
+    """Average rank of a value among all events (ties share the mean of their ranks), over counted pairs."""
+    upto = F.sum("weight").over(Window.orderBy(col).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return upto - (F.sum("weight").over(Window.partitionBy(col)) - 1) / 2.0
 
 
 def spearman(events: DataFrame, relevant: DataFrame) -> DataFrame:
     """Spearman rank correlation of coverage with score, ties averaged, with its p-value."""
-    pairs = _pairs(events, relevant)
-    ranked = pairs.join(_mid_ranks(pairs, "x"), "x").join(_mid_ranks(pairs, "y"), "y")
-    return _correlation(ranked.select(F.col("x_rank").alias("x"), F.col("y_rank").alias("y")), "rho")
+    pairs = _counted_pairs(events, relevant)
+    return _correlation(pairs.select(_mid_rank("x").alias("x"), _mid_rank("y").alias("y"), "weight"), "rho")
 
 
 def coverage_trend_fit(events: DataFrame, relevant: DataFrame) -> DataFrame:

@@ -135,6 +135,10 @@ def country_attention(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.country_attention(*_er(spark, folder))
 
 
+def top_countries_by_attention(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.top_countries_by_attention(*_er(spark, folder))
+
+
 def coverage_by_attribute(spark: SparkSession, folder: str, attribute: str = "GoldsteinScale") -> DataFrame:
     return coverage.coverage_by_attribute(*_er(spark, folder), attribute=attribute)
 
@@ -248,6 +252,10 @@ def pivot_country_month(spark: SparkSession, folder: str) -> DataFrame:
     return geography.pivot_country_month(_events(spark, folder))
 
 
+def pivot_country_month_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    return geography.pivot_country_month_mentions(*_er(spark, folder))
+
+
 def write_report(spark: SparkSession, folder: str) -> DataFrame:
     """Activity per country written as a CSV report (twice: one copy remains) and read back."""
     out = new_work_dir(spark, "events_by_country")

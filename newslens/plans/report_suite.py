@@ -16,7 +16,6 @@ over the output.
 
 from __future__ import annotations
 
-import logging
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
@@ -28,7 +27,6 @@ from newslens.functions.codes import STUDY_COUNTRIES
 from newslens.operators import attention, coverage, event_types, geography, outlets, prepare, profile, timeline
 from newslens.sources import reports
 
-log = logging.getLogger(__name__)
 
 # The watch list whose outlets the suite's two outlet reports follow.
 SUITE_LIST = "big5"
@@ -124,8 +122,11 @@ def write_counted(name: str, df: DataFrame, folder: str) -> tuple[str, int]:
     return name, int(obs.get["rows"])
 
 
-def log_periods(all_mentions: DataFrame, events: DataFrame, relevant: DataFrame) -> dict:
-    """Logs the mention, mentioned-event and event periods and the outlet count."""
+PERIODS = T.StructType([T.StructField("measure", T.StringType()), T.StructField("value", T.StringType())])
+
+
+def measure_periods(all_mentions: DataFrame, events: DataFrame, relevant: DataFrame) -> dict:
+    """The mention, mentioned-event and event periods and the outlet count."""
     spans = all_mentions.agg(
         F.min("mention_ts").alias("first_mention_ts"),
         F.max("mention_ts").alias("last_mention_ts"),
@@ -134,7 +135,6 @@ def log_periods(all_mentions: DataFrame, events: DataFrame, relevant: DataFrame)
     ).first().asDict()
     spans.update(profile.event_period(events).first().asDict())
     spans.update(profile.source_count(relevant).first().asDict())
-    log.info("feed periods and outlets: %s", spans)
     return spans
 
 
@@ -150,13 +150,16 @@ def run_report_suite(
 ) -> DataFrame:
     """Cleans, stages and writes every standard report under ``out_dir``.
 
-    Returns ``(report_name, row_count)`` for the reports written. Rerunning
+    Returns ``(report_name, row_count)`` for the reports written. The periods
+    that the feed covers and its number of outlets go to ``periods``. Rerunning
     with the same ``out_dir`` overwrites every report.
     """
     events = prepare.stage_events(spark, prepare.clean_events(raw_events), f"{out_dir}/_staged/events")
     all_mentions = prepare.clean_mentions(raw_mentions)
     relevant = prepare.stage_mentions(spark, prepare.relevant_mentions(all_mentions), f"{out_dir}/_staged/mentions")
-    log_periods(all_mentions, events, relevant)
+    spans = measure_periods(all_mentions, events, relevant)
+    rows = [(name, None if value is None else str(value)) for name, value in spans.items()]
+    reports.write_report(spark.createDataFrame(rows, PERIODS).coalesce(1), f"{out_dir}/periods")
 
     series_dir = f"{out_dir}/_staged/country_series"
     timeline.study_country_series(events, relevant, countries).write.mode("overwrite").parquet(series_dir)
@@ -188,15 +191,16 @@ def goldstein_coverage_job(
 ) -> DataFrame:
     """Coverage by stability score from raw tables, written as one CSV report.
 
-    The number of relevant mentions is measured while the report is written
-    and logged; the report is returned as read back from the folder.
+    The number of relevant mentions is measured while the report is written,
+    and goes to ``<out_dir>_counts``; the report is returned as read back.
     """
     events = prepare.clean_events(raw_events)
     obs = Observation("relevant_mentions")
     relevant = prepare.relevant_from_raw(raw_mentions).observe(obs, F.count(F.lit(1)).alias("rows"))
     report = coverage.coverage_by_goldstein(events, relevant)
     reports.write_report(report, out_dir)
-    log.info("relevant mentions: %s", obs.get["rows"])
+    counts = spark.createDataFrame([("relevant_mentions", str(obs.get["rows"]))], PERIODS)
+    reports.write_report(counts.coalesce(1), f"{out_dir.rstrip('/')}_counts")
     return reports.read_report(spark, out_dir, GOLDSTEIN_REPORT)
 
 

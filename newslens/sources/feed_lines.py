@@ -29,10 +29,13 @@ KINDS = {
 
 LINE_KEYS = ["file_name", "line_no"]
 
+# Decimal numbers; a cast alone would also take Java literals such as 1.5f or 0x1p3.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 
 def file_day(file_name: Column) -> Column:
-    """The ``yyyyMMdd`` day of a landed file (an integer), from the batch time opening its name."""
-    return F.substring(file_name, 1, 8).try_cast("int")
+    """The ``yyyyMMdd`` day of a landed file (an integer), from the batch time opening its name; 0 for other names."""
+    return F.coalesce(F.substring(file_name, 1, 8).try_cast("int"), F.lit(0))
 
 
 def file_kind(file_name: Column) -> Column:
@@ -50,18 +53,18 @@ def strip_carriage_return(line: Column) -> Column:
 def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
     """Typed rows of one kind of landed line, with ``valid`` and the line's origin.
 
-    Output: file_name, line_no, received_at, valid, then every schema field
-    in feed order.
+    Output: file_name, line_no, received_at, the line as it landed, valid,
+    then every schema field in feed order.
     """
     if kind not in KINDS:
         raise ValueError(f"unknown kind {kind!r}; expected one of {sorted(KINDS)}")
     suffix, schema = KINDS[kind]
     distinct = lines.where(F.col("file_name").endswith(suffix)).dropDuplicates(LINE_KEYS)
     text = distinct.select(
-        "file_name", "line_no", "received_at", strip_carriage_return(F.col("line")).alias("line")
-    ).where(F.col("line") != "")
+        "file_name", "line_no", "received_at", "line", strip_carriage_return(F.col("line")).alias("_text")
+    ).where(F.col("_text") != "")
     split = text.select(
-        "file_name", "line_no", "received_at", F.split(F.col("line"), "\t", -1).alias("_f")
+        "file_name", "line_no", "received_at", "line", F.split(F.col("_text"), "\t", -1).alias("_f")
     )
     typed = []
     parses = []
@@ -70,18 +73,18 @@ def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
         if isinstance(field.dataType, T.StringType):
             typed.append(raw.alias(field.name))
         else:
-            value = raw.try_cast(field.dataType)
+            value = F.when(raw.rlike(NUMBER), raw.try_cast(field.dataType))
             typed.append(value.alias(field.name))
             parses.append(raw.isNull() | value.isNotNull())
     valid = F.size("_f") == len(schema.fields)
     for ok in parses:
         valid = valid & ok
-    return split.select("file_name", "line_no", "received_at", valid.alias("valid"), *typed)
+    return split.select("file_name", "line_no", "received_at", "line", valid.alias("valid"), *typed)
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
-    """The invalid lines, identified by file name and line number."""
-    return parsed.where(~F.col("valid")).select("file_name", "line_no", "received_at")
+    """The invalid lines as they landed, with file name and line number."""
+    return parsed.where(~F.col("valid")).select("file_name", "line_no", "received_at", "line")
 
 
 def valid_rows(parsed: DataFrame, kind: str) -> DataFrame:

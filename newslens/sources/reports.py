@@ -15,8 +15,9 @@ COUNTRY_COUNTS = T.StructType([T.StructField("code", T.StringType()), T.StructFi
 
 
 def write_report(df: DataFrame, folder: str, header: bool = True) -> None:
-    """Writes ``df`` as a CSV folder, replacing any earlier version."""
-    df.write.mode("overwrite").option("header", str(header).lower()).csv(folder)
+    """Writes ``df`` as a CSV folder, replacing any earlier version; outer spaces of text stay."""
+    writer = df.write.mode("overwrite").option("header", str(header).lower())
+    writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(folder)
 
 
 def read_report(spark: SparkSession, folder: str, schema: T.StructType, header: bool = True) -> DataFrame:

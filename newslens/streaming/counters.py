@@ -94,7 +94,7 @@ def start_monthly_activity(
     landing_dir: str,
     out_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keeps clean events per event month up to date as raw event files land."""
@@ -120,7 +120,7 @@ def start_event_coverage(
     out_dir: str,
     checkpoint_dir: str,
     days: int = HORIZON_DAYS,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     available_now: bool = True,
     rocksdb_state: bool = False,
 ) -> StreamingQuery:

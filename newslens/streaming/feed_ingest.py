@@ -41,7 +41,7 @@ def start_feed_ingest(
     landing_dir: str,
     out_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Starts the ingest stream over Parquet files of landed lines.

@@ -29,4 +29,4 @@ def test_suite_from_raw_files(spark, tiny_dir, capsys):
     from_raw = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert main(["suite", tiny_dir, f"{base}/reports-tables"]) == 0
     from_tables = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
-    assert len(from_raw) == 30 and from_raw == from_tables
+    assert len(from_raw) == 30 + 7 and from_raw == from_tables
