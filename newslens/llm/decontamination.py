@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from newslens.llm.blocks import pieces
-from newslens.llm.words import _SPACE, text_buffer
+from newslens.llm.words import SPACE, text_buffer
 
 EDITS_PERCENT = 8
 #: Bytes of items that one pass over the documents searches for.
@@ -37,7 +37,7 @@ _BITS = 22
 def plain_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Lower-case bytes of the texts with single spaces between words, and each row's offset in them."""
     data, rows = text_buffer(pc.utf8_lower(texts.cast(pa.large_string())))
-    solid = ~_SPACE[data]
+    solid = ~SPACE[data]
     keep = solid.copy()
     keep[1:] |= solid[:-1]  # the first white space after a word
     heads = rows[:-1][np.diff(rows) > 0]
@@ -107,7 +107,7 @@ class ItemIndex:
         for i, diagonal in self.candidates(data, rows):
             edits, item = int(self.edits[i]), self.items[i]
             low, high = max(0, diagonal - edits), diagonal + len(item) + 3 * edits + 2
-            for row in range(max(0, int(np.searchsorted(rows, low, "right")) - 1), int(np.searchsorted(rows, high, "left"))):
+            for row in range(max(0, int(np.searchsorted(rows, low, "right")) - 1), min(len(texts), int(np.searchsorted(rows, high, "left")))):
                 region = bytes(data[max(low, rows[row]) : min(high, rows[row + 1])])
                 if len(region) >= len(item) - edits:
                     best = 0 if item in region else aligned(item, region, edits)

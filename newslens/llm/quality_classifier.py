@@ -111,7 +111,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, id_col:
 
     sample = labelled_sample(docs, labels, "quality", held_out(id_col, 4, 2), rows, id_col)
     table = sample.select("id", "text", "label").mapInArrow(measured, "x array<double>, label int").toArrow()
-    x = np.array(table["x"].to_pylist(), float).reshape(len(table), -1)
+    x = np.array(table["x"].to_pylist(), float).reshape(len(table), 4 + len(_CLASSES))
     return fit(x, table["label"].to_numpy())
 
 

@@ -20,6 +20,8 @@ from newslens.llm.ngrams import ngram_rows
 SIZES, BITS = (3, 4, 5), 14
 #: Most labelled addresses that the regression is fitted on.
 TRAINING_ROWS = 20_000
+#: Score above which an address is blocked; one unlike any labelled address scores about 0.5.
+BLOCKED = 0.6
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -81,4 +83,4 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], weights: np.ndarray,
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
     ruled = parts.select("*", rule.alias("rule"), verdict.alias("verdict"), F.concat("host", "path").alias("address"))
     out = ruled.mapInArrow(scored, f"`{id_col}` long, host string, path string, rule string, verdict string, score double")
-    return out.withColumn("verdict", F.coalesce("verdict", F.when(F.col("score") > 0.5, "block").otherwise("allow")))
+    return out.withColumn("verdict", F.coalesce("verdict", F.when(F.col("score") > BLOCKED, "block").otherwise("allow")))

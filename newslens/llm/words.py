@@ -15,8 +15,8 @@ import pyarrow as pa
 #: The same words as a regular expression, for SQL.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _SEGMENT = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -75,7 +75,7 @@ class Words:
     @classmethod
     def of(cls, column: pa.Array) -> Words:
         data, rows = text_buffer(column)
-        solid = ~_SPACE[data]
+        solid = ~SPACE[data]
         begins, stops = solid.copy(), solid.copy()
         begins[1:] &= ~solid[:-1]
         stops[:-1] &= ~solid[1:]
@@ -114,14 +114,14 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     left = size
     while left:
         if left & 1:
-            out = runs[:n].copy() if out is None else out * _UP_POWERS(width) + runs[covered : covered + n]
+            out = runs[:n].copy() if out is None else out * _power(width) + runs[covered : covered + n]
             covered += width
         left >>= 1
         if left:
-            runs = runs[:-width] * _UP_POWERS(width) + runs[width:]
+            runs = runs[:-width] * _power(width) + runs[width:]
             width *= 2
     return mix(out)
 
 
-def _UP_POWERS(n: int) -> np.uint64:
+def _power(n: int) -> np.uint64:
     return np.uint64(pow(int(_BASE), n, 1 << 64))
