@@ -41,6 +41,8 @@ CASES = [
     (q.event_coverage_all, coverage.EVENT_COVERAGE_ALL_SQL),
     (q.enrich_mentions, coverage.ENRICH_MENTIONS_SQL),
     (q.country_attention, coverage.COUNTRY_ATTENTION_SQL),
+    (q.top_countries_by_attention, coverage.TOP_COUNTRIES_BY_ATTENTION_SQL),
+    (q.pivot_country_month_mentions, geography.PIVOT_COUNTRY_MONTH_MENTIONS_SQL),
     (q.coverage_by_attribute, coverage.COVERAGE_BY_GOLDSTEIN_ATTRIBUTE_SQL),
     (q.coverage_by_goldstein, coverage.COVERAGE_BY_GOLDSTEIN_SQL),
     (q.coverage_by_quad, coverage.COVERAGE_BY_QUAD_SQL),
