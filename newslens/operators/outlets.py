@@ -85,6 +85,29 @@ def all_source_mentions(events: DataFrame, relevant: DataFrame) -> DataFrame:
     return matched_totals(events, relevant, ["country"], ["source"]).select("country", "source", "mentions")
 
 
+def source_country_bias(events: DataFrame, relevant: DataFrame, watch_sources: DataFrame, list_name: str = DEFAULT_LIST) -> DataFrame:
+    """How far each listed outlet's attention to a country departs from that of all outlets together.
+
+    ``bias`` is the country's share of the outlet's matched mentions divided by
+    its share of everyone's: above 1 the outlet over-reports it, 0 means it
+    ignores it. Every listed outlet with a match has a row for every country.
+    """
+    listed = watch_list(watch_sources, list_name).withColumn("_listed", F.lit(True))
+    matches = all_source_mentions(events, relevant).join(listed, "source", "left")
+    own = F.collect_list(F.when(F.col("_listed"), F.struct("source", "mentions")))  # an entry for each listed outlet at most
+    countries = matches.groupBy("country").agg(F.sum("mentions").alias("_world"), F.map_from_entries(own).alias("_own"))
+    outlets = F.array_distinct(F.flatten(F.collect_list(F.map_keys("_own")).over(Window.partitionBy())))
+    pairs = countries.withColumn("_outlets", outlets).select("country", "_world", "_own", F.explode("_outlets").alias("source"))
+    pairs = pairs.withColumn("mentions", F.coalesce(F.try_element_at("_own", "source"), F.lit(0)).cast("long"))
+    outlet = Window.partitionBy("source")
+    shares = pairs.select(
+        "source", "country", "mentions",
+        (F.col("mentions") / F.sum("mentions").over(outlet)).alias("source_share"),
+        (F.col("_world") / F.sum("_world").over(outlet)).alias("world_share"),
+    )
+    return shares.withColumn("bias", F.col("source_share") / F.col("world_share"))
+
+
 def source_country_share(
     events: DataFrame, relevant: DataFrame, watch_sources: DataFrame, list_name: str = DEFAULT_LIST
 ) -> DataFrame:
@@ -196,3 +219,14 @@ SELECT source, rank, country, relay_pct FROM (
     AND events_country IS NOT NULL AND relay_pct IS NOT NULL AND country NOT IN ({_UNMAPPABLE}))
 WHERE rank <= 30
 """
+
+SOURCE_COUNTRY_BIAS_SQL = f"""
+WITH m AS ({ALL_SOURCE_MENTIONS_SQL}),
+o AS (SELECT source, sum(mentions) AS n FROM m
+      WHERE source IN (SELECT source_name FROM watch_sources WHERE list_name = 'big5') GROUP BY source),
+w AS (SELECT country, sum(mentions) AS n FROM m GROUP BY country),
+p AS (SELECT o.source, w.country, CAST(coalesce(m.mentions, 0) AS BIGINT) AS mentions,
+             coalesce(m.mentions, 0) / o.n AS source_share, w.n / (SELECT sum(n) FROM w) AS world_share
+      FROM o CROSS JOIN w LEFT JOIN m ON m.source = o.source AND m.country IS NOT DISTINCT FROM w.country)
+SELECT *, source_share / world_share AS bias FROM p
+"""

@@ -345,6 +345,10 @@ def source_country_share(spark: SparkSession, folder: str, list_name: str = outl
     return outlets.source_country_share(*_er(spark, folder), tables(spark, folder).watch_sources, list_name)
 
 
+def source_country_bias(spark: SparkSession, folder: str, list_name: str = outlets.DEFAULT_LIST) -> DataFrame:
+    return outlets.source_country_bias(*_er(spark, folder), tables(spark, folder).watch_sources, list_name)
+
+
 def source_top_countries(spark: SparkSession, folder: str, list_name: str = outlets.DEFAULT_LIST) -> DataFrame:
     return outlets.source_top_countries(*_er(spark, folder), tables(spark, folder).watch_sources, list_name)
 

@@ -41,6 +41,7 @@ CASES = [
     (q.event_coverage_all, coverage.EVENT_COVERAGE_ALL_SQL),
     (q.enrich_mentions, coverage.ENRICH_MENTIONS_SQL),
     (q.country_attention, coverage.COUNTRY_ATTENTION_SQL),
+    (q.source_country_bias, outlets.SOURCE_COUNTRY_BIAS_SQL),
     (q.top_countries_by_attention, coverage.TOP_COUNTRIES_BY_ATTENTION_SQL),
     (q.pivot_country_month_mentions, geography.PIVOT_COUNTRY_MONTH_MENTIONS_SQL),
     (q.coverage_by_attribute, coverage.COVERAGE_BY_GOLDSTEIN_ATTRIBUTE_SQL),
