@@ -79,10 +79,8 @@ def document_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counts = counts.withColumn("_at", F.sort_array(F.transform(again, lambda x: x.at)))
     # Each repeated window adds the words up to the next one's start, at most its own.
     steps = F.zip_with("_at", F.slice("_at", 2, F.greatest(F.size("_at") - 1, F.lit(0))), lambda a, b: F.least(F.coalesce(b - a, F.lit(WINDOW)), F.lit(WINDOW)))
-    return counts.select(
-        id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines",
-        F.aggregate(steps, F.lit(0).cast("long"), lambda total, x: total + x).alias("n_repeat_words"), "n_upper",
-    )
+    repeated = F.aggregate(steps, F.lit(0).cast("long"), lambda total, x: total + x)
+    return counts.select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", repeated.alias("n_repeat_words"), "n_upper")
 
 
 @dataclass(frozen=True)
@@ -161,10 +159,10 @@ def learn_rules(counts: DataFrame, labels: DataFrame, id_col: str = "doc_id") ->
 
 def verdict(rules: list[list[Condition]]) -> Column:
     """True for documents to keep, as one ordered conditional expression over ``FEATURES``."""
-    out = F
-    for rule in rules:
-        out = out.when(_all(rule), False)
-    return out.otherwise(True) if rules else F.lit(True)
+    out = F.lit(True)
+    for rule in reversed(rules):  # the first rule decides first
+        out = F.when(_all(rule), False).otherwise(out)
+    return out
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
