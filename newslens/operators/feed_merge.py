@@ -12,8 +12,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from newslens import schemas
@@ -30,6 +31,28 @@ from newslens.sources.feed_lines import (
 ORDER_KEYS = ["DATEADDED", "from_feed", "received_at", "file_name", "line_no"]
 
 
+#: Event ids that share a partition of the stored events. Ids rise with time, so a landing touches few partitions.
+IDS_PER_PART = 1_000_000
+
+
+def _stored_candidates(stored: DataFrame) -> DataFrame:
+    return stored.select(
+        *schemas.RAW_EVENTS.fieldNames(),
+        F.lit(False).alias("from_feed"),
+        F.lit(None).cast("timestamp").alias("received_at"),
+        F.lit(None).cast("string").alias("file_name"),
+        F.lit(None).cast("long").alias("line_no"),
+    )
+
+
+def _latest(candidates: DataFrame) -> DataFrame:
+    fields = schemas.RAW_EVENTS.fieldNames()
+    rest = [f for f in fields if f not in ORDER_KEYS and f != "GLOBALEVENTID"]
+    winner = F.max(F.struct(*ORDER_KEYS, *rest))
+    best = candidates.where(F.col("GLOBALEVENTID").isNotNull()).groupBy("GLOBALEVENTID").agg(winner.alias("w"))
+    return best.select("GLOBALEVENTID", "w.*").select(*fields, "from_feed")
+
+
 def upsert_feed_events(stored: DataFrame, parsed_lines: DataFrame) -> DataFrame:
     """Stored events merged with valid landed event lines, one row per event id.
 
@@ -38,27 +61,40 @@ def upsert_feed_events(stored: DataFrame, parsed_lines: DataFrame) -> DataFrame:
     greater file name, then the greater line number wins; among stored rows
     identical copies collapse. Output: the 61 event fields and ``from_feed``.
     """
-    fields = schemas.RAW_EVENTS.fieldNames()
-    rest = [f for f in fields if f not in ORDER_KEYS]
-    old = stored.select(
-        *fields,
-        F.lit(False).alias("from_feed"),
-        F.lit(None).cast("timestamp").alias("received_at"),
-        F.lit(None).cast("string").alias("file_name"),
-        F.lit(None).cast("long").alias("line_no"),
-    )
-    new = valid_rows(parsed_lines, "export").select(*fields, F.lit(True).alias("from_feed"), "received_at", "file_name", "line_no")
-    candidates = old.unionByName(new).where(F.col("GLOBALEVENTID").isNotNull())
-    winner = F.max(F.struct(*ORDER_KEYS, *[F.col(f) for f in rest if f != "GLOBALEVENTID"]))
-    best = candidates.groupBy("GLOBALEVENTID").agg(winner.alias("w"))
-    return best.select("GLOBALEVENTID", *[F.col(f"w.{f}").alias(f) for f in fields if f != "GLOBALEVENTID"], F.col("w.from_feed").alias("from_feed")).select(
-        *fields, "from_feed"
-    )
+    new = valid_rows(parsed_lines, "export").withColumn("from_feed", F.lit(True))
+    return _latest(_stored_candidates(stored).unionByName(new))
+
+
+def _id_part(event_id: str = "GLOBALEVENTID") -> Column:
+    return F.floor(F.col(event_id) / IDS_PER_PART).cast("long").alias("id_part")
+
+
+def _write_parts(events: DataFrame, path: str, replace: str) -> None:
+    rows = events.select(*schemas.RAW_EVENTS.fieldNames(), _id_part()).hint("rebalance", "id_part")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", replace).partitionBy("id_part").parquet(path)
+
 
+def write_events_table(stored: DataFrame, path: str) -> None:
+    """Writes the latest delivery of each event id as a table that :func:`merge_events_table` keeps up to date."""
+    _write_parts(_latest(_stored_candidates(stored)), path, "static")
 
-def write_events_table(merged: DataFrame, path: str) -> None:
-    """Writes the merged events (the 61 fields) as Parquet, replacing the folder."""
-    merged.select(*schemas.RAW_EVENTS.fieldNames()).write.mode("overwrite").parquet(path)
+
+def read_events_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table's events with the id partition they lie in."""
+    return spark.read.schema(T.StructType([*schemas.RAW_EVENTS, T.StructField("id_part", T.LongType())])).parquet(path)
+
+
+def merge_events_table(spark: SparkSession, parsed_lines: DataFrame, path: str) -> None:
+    """Upserts valid landed event lines into the table at ``path``.
+
+    Only the partitions that hold a landed id are read and replaced; there is
+    one per million ids, so the list of them is small enough to broadcast. The
+    merged rows are checkpointed before they replace what they were read from.
+    Landing the same lines again changes nothing.
+    """
+    touched = F.broadcast(valid_rows(parsed_lines, "export").select(_id_part()).distinct())
+    stored = read_events_table(spark, path).join(touched, "id_part", "left_semi")
+    _write_parts(upsert_feed_events(stored, parsed_lines).checkpoint(), path, "dynamic")
 
 
 def _stored_keys(spark: SparkSession, path: str) -> DataFrame | None:
@@ -93,14 +129,20 @@ def append_lines(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
 def append_feed_mentions(spark: SparkSession, parsed_lines: DataFrame, table_dir: str) -> DataFrame:
     """Appends valid landed mention lines not yet in ``table_dir``; returns what was added.
 
-    The ledger of applied files is rebuilt from the appended rows
-    themselves, so it stays exact after any restart.
+    The ledger of applied files is rebuilt from the appended rows of the days
+    that the lines touch, so it stays exact after any restart and other days
+    are neither read nor written.
     """
-    new = append_lines(spark, valid_rows(parsed_lines, "mentions"), f"{table_dir}/appended")
-    applied = spark.read.parquet(f"{table_dir}/appended").groupBy("file_name").agg(
+    rows = valid_rows(parsed_lines, "mentions")
+    new = append_lines(spark, rows, f"{table_dir}/appended")
+    touched = F.broadcast(rows.select(file_day(F.col("file_name")).alias("file_day")).distinct())
+    appended = spark.read.schema(new.schema).parquet(f"{table_dir}/appended").join(touched, "file_day", "left_semi")
+    applied = appended.groupBy("file_day", "file_name").agg(
         F.count(F.lit(1)).alias("lines"), F.max("received_at").alias("last_received")
     )
-    applied.write.mode("overwrite").parquet(f"{table_dir}/applied_files")
+    applied.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_day").parquet(
+        f"{table_dir}/applied_files"
+    )
     return new
 
 
@@ -124,20 +166,22 @@ _ALL = ", ".join(schemas.RAW_EVENTS.fieldNames())
 # descending with NULL lowest, the order the Spark merge compares them in.
 _TIE_BREAK = ", ".join(f"{f} DESC NULLS LAST" for f in schemas.RAW_EVENTS.fieldNames() if f not in ORDER_KEYS and f != "GLOBALEVENTID")
 
-UPSERT_FEED_EVENTS_SQL = f"""
+MERGED_EVENTS_SQL = f"""
 WITH c AS (
   SELECT {_ALL}, false AS from_feed, CAST(NULL AS TIMESTAMPTZ) AS received_at,
          CAST(NULL AS VARCHAR) AS file_name, CAST(NULL AS BIGINT) AS line_no
   FROM news_events
   UNION ALL
   SELECT {_ALL}, true, received_at, file_name, line_no FROM ({PARSED_EVENT_LINES_ALL_SQL}) WHERE valid)
-SELECT {_EV}, from_feed FROM (
+SELECT {_ALL}, from_feed FROM (
   SELECT *, row_number() OVER (PARTITION BY GLOBALEVENTID ORDER BY DATEADDED DESC NULLS LAST, from_feed DESC,
          received_at DESC NULLS LAST, file_name DESC NULLS LAST, line_no DESC NULLS LAST, {_TIE_BREAK}) AS rn
   FROM c WHERE GLOBALEVENTID IS NOT NULL)
 WHERE rn = 1
 """
 
+UPSERT_FEED_EVENTS_SQL = f"SELECT {_EV}, from_feed FROM ({MERGED_EVENTS_SQL})"
+
 APPEND_FEED_MENTIONS_SQL = f"""
 SELECT {_MN}, 'stored' AS origin FROM news_mentions
 UNION ALL

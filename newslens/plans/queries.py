@@ -19,6 +19,7 @@ from newslens.operators import (
     event_types,
     feed_merge,
     geography,
+    indicators,
     outlets,
     prepare,
     profile,
@@ -426,6 +427,18 @@ def approx_coverage_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.approx_coverage_quantiles(_relevant(spark, folder))
 
 
+def event_lifespan(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.event_lifespan(_relevant(spark, folder))
+
+
+def coverage_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.coverage_drivers(*_er(spark, folder))
+
+
+def coverage_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.coverage_indicators(*_er(spark, folder))
+
+
 # Landed feed lines ------------------------------------------------------------------
 
 def ingest_event_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -470,6 +483,15 @@ def append_feed_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return feed_merge.mentions_with_feed(spark, t.mentions, table_dir).select(*APPEND_COLUMNS)
 
 
+def refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the events as a table, merges landed lines into it and the mentions, and shows the country-month report."""
+    from newslens.plans.refresh import refresh_reports as refresh
+
+    t, out = tables(spark, folder), new_work_dir(spark, "refresh")
+    feed_merge.write_events_table(t.events, f"{out}/events")
+    return refresh(spark, t.mentions, t.feed_lines, out)
+
+
 # Batch report suite ------------------------------------------------------------------
 
 def report_suite(spark: SparkSession, folder: str) -> DataFrame:
@@ -478,3 +500,10 @@ def report_suite(spark: SparkSession, folder: str) -> DataFrame:
 
     t = tables(spark, folder)
     return run_report_suite(spark, t.events, t.mentions, t.watch_sources, t.code_labels, new_work_dir(spark, "reports"))
+
+
+def story_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The sixteen tables of the data story written under a fresh folder; one row per table."""
+    from newslens.plans import story
+
+    return story.row_counts(story.story_tables(spark, tables(spark, folder), new_work_dir(spark, "story")))

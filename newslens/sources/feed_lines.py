@@ -189,3 +189,6 @@ PARSED_EVENT_LINES_ALL_SQL = _ingest_sql(
     ".export.CSV", 61, _shown(schemas.RAW_EVENTS, schemas.RAW_EVENTS.fieldNames()), _numeric(schemas.RAW_EVENTS),
     received=True,
 )
+PARSED_MENTION_LINES_ALL_SQL = _ingest_sql(
+    ".mentions.CSV", 16, _shown(schemas.RAW_MENTIONS, schemas.RAW_MENTIONS.fieldNames()), _numeric(schemas.RAW_MENTIONS)
+)

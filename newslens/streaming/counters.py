@@ -5,8 +5,8 @@ Both jobs are streaming aggregations whose state lives in the checkpoint
 writes the groups it changed to its own folder, ``updates/batch_id=N``,
 replacing that folder if the batch is replayed after a failure; the current
 value of a group is the one from its latest batch. State is bounded by the
-number of groups: months for activity, event ids for coverage (use the
-RocksDB state store provider for the latter at full scale). :func:`compact`
+number of groups: months for activity, event ids for coverage (kept in
+RocksDB rather than in executor memory). :func:`compact`
 folds the update log into a snapshot so that reads stay proportional to the
 groups, not to the number of batches.
 """
@@ -122,13 +122,13 @@ def start_event_coverage(
     days: int = HORIZON_DAYS,
     files_per_batch: int = 1000,
     available_now: bool = True,
-    rocksdb_state: bool = False,
+    rocksdb_state: bool = True,
 ) -> StreamingQuery:
     """Keeps each event's count of relevant mentions up to date as mention files land.
 
-    The state holds one row per event id. With ``rocksdb_state`` the session
-    keeps streaming state in RocksDB (on local disk, checkpointed to the
-    shared folder) instead of executor memory; the choice is recorded in the
+    The state holds one row per event id. With ``rocksdb_state``, the default,
+    the session keeps streaming state in RocksDB (on local disk, checkpointed to
+    the shared folder) instead of executor memory; the choice is recorded in the
     checkpoint on the first start and must stay the same afterwards.
     """
     if rocksdb_state:

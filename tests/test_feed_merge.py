@@ -101,3 +101,30 @@ def test_append_is_exactly_once(spark):
     applied = spark.read.parquet(f"{table_dir}/applied_files").collect()
     assert [(r.file_name, r.lines) for r in applied] == [(name, 3)]
     assert result.where(F.col("origin") == "feed").select("GLOBALEVENTID").distinct().count() == 3
+
+
+def test_merge_leaves_other_partitions_alone(spark):
+    # Stored rows and one landed line made up for the test.
+    path = f"{shared_dir(spark)}/test-merge-{uuid.uuid4().hex[:8]}"
+    ids = [1, 2, 2, feed_merge.IDS_PER_PART + 1, 5 * feed_merge.IDS_PER_PART]
+    stored = raw_events(spark, [{"GLOBALEVENTID": i, "DATEADDED": 20171101000000, "EventRootCode": "01"} for i in ids])
+    feed_merge.write_events_table(stored, path)
+
+    def files():
+        return set(feed_merge.read_events_table(spark, path).select("id_part", F.input_file_name()).collect())
+
+    before = files()
+    lines = _lines(spark, [("20171120100000-00.export.CSV", 1, _event_line(2, 20171120100000, "05"), T0)])
+    for _ in range(2):
+        feed_merge.merge_events_table(spark, feed_lines.ingest_event_lines(lines), path)
+        after = files()
+        assert {part for part, _ in before ^ after} == {0}
+        got = sorted((r.GLOBALEVENTID, r.EventRootCode) for r in feed_merge.read_events_table(spark, path).collect())
+        assert got == [(i, "05" if i == 2 else "01") for i in sorted(set(ids))]
+
+
+def test_append_of_nothing(spark):
+    table_dir = f"{shared_dir(spark)}/test-append-{uuid.uuid4().hex[:8]}"
+    assert feed_merge.append_feed_mentions(spark, feed_lines.ingest_mention_lines(_lines(spark, [])), table_dir).count() == 0
+    stored = raw_mentions(spark, [{"GLOBALEVENTID": 9}])
+    assert feed_merge.mentions_with_feed(spark, stored, table_dir).count() == 1

@@ -14,6 +14,7 @@ from newslens.operators import (
     event_types,
     feed_merge,
     geography,
+    indicators,
     outlets,
     profile,
     statistics,
@@ -103,6 +104,8 @@ CASES = [
     (q.z_scores, statistics.Z_SCORES_SQL),
     (q.coverage_trend_fit, statistics.COVERAGE_TREND_FIT_SQL),
     (q.coverage_sample, statistics.COVERAGE_SAMPLE_SQL),
+    (q.event_lifespan, indicators.EVENT_LIFESPAN_SQL),
+    (q.coverage_drivers, indicators.COVERAGE_DRIVERS_SQL),
     (q.ingest_event_lines, feed_lines.INGEST_EVENT_LINES_SQL),
     (q.ingest_mention_lines, feed_lines.INGEST_MENTION_LINES_SQL),
     (q.append_feed_mentions, feed_merge.APPEND_FEED_MENTIONS_SQL),

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from newslens.functions.stats import t_two_sided
-from newslens.operators import coverage
+from newslens.operators import coverage, indicators, timeline
 from newslens.plans import queries as q
 from tests.conftest import duck
 
@@ -67,3 +67,21 @@ def test_approx_quantiles_within_rank_band(spark, folder):
         target = math.ceil(row.p * n)
         ranks = [i + 1 for i, v in enumerate(values) if v == row.value]
         assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_coverage_indicators_match_pandas(spark, folder):
+    got = {(r.country, r.indicator): r for r in q.coverage_indicators(spark, folder).collect()}
+    series = duck(folder).execute(timeline.COUNTRY_SERIES_SQL).df()
+    assert set(got) == {(c, i) for c in series["country"].unique() for i in indicators.INDICATORS}
+    for country, rows in series[series["month"].notna()].groupby("country"):
+        for name in indicators.INDICATORS:
+            row, pairs = got[country, name], rows[["mentions", name]].dropna().astype(float)
+            assert row.months == len(pairs)
+            if len(pairs) < 3 or (pairs.max() - pairs.min() < 1e-12).any():
+                assert row.r is None and row.p_value is None
+                continue
+            r = pairs["mentions"].corr(pairs[name])
+            assert math.isclose(row.r, r, rel_tol=1e-7, abs_tol=1e-9)
+            n = len(pairs)
+            p = 0.0 if round(abs(r), 9) == 1 else t_two_sided(r * math.sqrt((n - 2) / (1 - r * r)), n - 2)
+            assert math.isclose(row.p_value, p, rel_tol=1e-6, abs_tol=1e-9)
