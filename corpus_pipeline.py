@@ -18,8 +18,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    return similarity_join.keep_first_of_groups(docs)
+    """Keeps one document of each group that shares at least 80 per cent of its five-word shingles."""
+    return similarity_join.keep_first_of_groups(docs, shingle=5, percent=80)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

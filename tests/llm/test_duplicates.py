@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from newslens.llm.components import components
 from newslens.llm.similarity_join import keep_first_of_groups, similar_groups
 from newslens.llm.substring_dedup import remove_repeats, repeat_digests
@@ -118,6 +119,13 @@ def test_groups_of_odd_tables(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in similar_groups(odd).collect()) == [(0, 0), (4, 4), (4, 4)]
 
 
+def test_corpus_drops_near_copies_of_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]
+    near, other = (words[:-n] + [f"x{i}" for i in range(n)] for n in (10, 13))  # 90 of 110 and 87 of 113 shingles in common
+    docs = spark.createDataFrame([(i, " ".join(x), 0, None) for i, x in enumerate([words, near, other])], SCHEMA)
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == [0, 2]
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 200), (300, 200), (5, 5)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
