@@ -12,8 +12,8 @@ How the work is spread:
   shuffle once per task.
 * The runs then meet by anchor, the least hash of the shorter runs of
   ``ANCHOR`` words inside them. Equal runs have equal anchors, and neighbouring
-  runs mostly share theirs, so they travel packed: 4 bytes a run plus a
-  small header for each stretch.
+  runs mostly share theirs, so they travel packed: the 8 bytes of a run's hash plus
+  a small header for each stretch.
 * Repeats merge into maximal intervals of words before they return to their
   documents, which are read in parts of bounded size.
 """
@@ -29,12 +29,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from newslens.llm.blocks import part_of, pieces, split_by, text_parts, unpack
-from newslens.llm.words import Words, mix, window_hashes
+from newslens.llm.words import Words, window_hashes
 
 WINDOW = 20
 ANCHOR = 6
 
-_STRETCH = np.dtype([("anchor", "u8"), ("doc", "i8"), ("start", "i4"), ("runs", "i4")])
+_STRETCH = np.dtype([("doc", "i8"), ("start", "i4"), ("runs", "i4")])
 _SPAN = np.dtype([("doc", "i8"), ("start", "i4"), ("stop", "i4")])
 _PACKED = pa.schema([("part", pa.int32()), ("stretches", pa.binary()), ("hashes", pa.binary()), ("spans", pa.binary())])
 _SPANS = pa.schema([("part", pa.int32()), ("spans", pa.binary())])
@@ -90,10 +90,10 @@ def _hash_runs(batches: Iterator[pa.RecordBatch], window: int, anchor: int, part
         if len(runs):
             new = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)])
             stretches = np.zeros(len(new), _STRETCH)
-            stretches["anchor"], stretches["doc"], stretches["start"] = anchors[new], docs[row[new]], start[new]
+            stretches["doc"], stretches["start"] = docs[row[new]], start[new]
             stretches["runs"] = np.diff(np.r_[new, len(runs)])
-            to = (stretches["anchor"] % np.uint64(parts)).astype(np.int32)
-            tails = dict(split_by(np.repeat(to, stretches["runs"]), runs.astype(np.uint32)))
+            to = (anchors[new] % np.uint64(parts)).astype(np.int32)
+            tails = dict(split_by(np.repeat(to, stretches["runs"]), runs))
             for part, (own,) in split_by(to, stretches):
                 packed[part] = [own.tobytes(), tails[part][0].tobytes(), b""]
         for part, (own,) in split_by(spans["doc"] % parts, spans):
@@ -104,14 +104,13 @@ def _hash_runs(batches: Iterator[pa.RecordBatch], window: int, anchor: int, part
 
 def _meet(table: pa.Table, window: int, parts: int) -> pa.Table:
     """Repeats among the runs of one part, with the spans already known, by the documents' parts."""
-    stretches, tails = unpack(table["stretches"], _STRETCH), unpack(table["hashes"], np.uint32)
+    stretches, hashes = unpack(table["stretches"], _STRETCH), unpack(table["hashes"], np.uint64)
     begin = np.cumsum(stretches["runs"]) - stretches["runs"]
     order = np.lexsort((stretches["start"], stretches["doc"]))
     stretches, begin = stretches[order], begin[order]
     n = stretches["runs"]
     step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    keys = mix(np.repeat(stretches["anchor"], n) + tails[np.repeat(begin, n) + step].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    repeat = _repeats(keys)
+    repeat = _repeats(hashes[np.repeat(begin, n) + step])
     docs, starts = np.repeat(stretches["doc"], n)[repeat], (np.repeat(stretches["start"], n) + step)[repeat]
     spans = np.concatenate([unpack(table["spans"], _SPAN), _spans(docs, starts, window)])
     found = [(part, own.tobytes()) for part, (own,) in split_by(spans["doc"] % parts, spans)]

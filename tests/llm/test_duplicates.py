@@ -6,13 +6,15 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from newslens.llm.components import components
 from newslens.llm.similarity_join import keep_first_of_groups, similar_groups
-from newslens.llm.substring_dedup import remove_repeats, repeat_digests
-from newslens.llm.words import WORD
+from newslens.llm.substring_dedup import ANCHOR, _sliding_min, remove_repeats, repeat_digests
+from newslens.llm.words import WORD, Words, window_hashes
 
 SCHEMA = "doc_id long, text string, part int, n_words string"
 
@@ -96,6 +98,20 @@ def test_repeats_of_odd_tables(spark):
     assert remove_repeats(odd).count() == 4
 
 
+def test_passages_with_half_equal_hashes_stay(spark):
+    """Texts that share an anchor and the lower half of their hash, but not their words, are no repeats."""
+    texts = [f"{' '.join(f'p{i}' for i in range(14))} x{n} a b c d e" for n in range(400_000)]
+    hashes = Words.of(pa.array(texts)).hashes()
+    runs = window_hashes(hashes, 20)[::20] & np.uint64(0xFFFFFFFF)
+    anchors = _sliding_min(window_hashes(hashes, ANCHOR), 20 - ANCHOR + 1)[::20]
+    order = np.lexsort((anchors, runs))
+    same = np.flatnonzero((runs[order[1:]] == runs[order[:-1]]) & (anchors[order[1:]] == anchors[order[:-1]]))
+    pair = [texts[order[same[0] + i]] for i in (0, 1)]
+    docs = spark.createDataFrame([(i, text, 0, None) for i, text in enumerate(pair)], SCHEMA)
+    docs = docs.where("doc_id = 0").union(docs.where("doc_id = 1"))  # never in one batch
+    assert [r.n_removed for r in repeat_digests(docs).collect()] == [0, 0]
+
+
 @pytest.mark.parametrize(("seed", "size", "percent"), [(1, 3, 90), (3, 5, 80), (4, 1, 60)])
 def test_groups_match_brute_force(spark, seed, size, percent):
     rows = corpus(seed)
