@@ -14,6 +14,9 @@ How the work is spread:
   ``ANCHOR`` words inside them. Equal runs have equal anchors, and neighbouring
   runs mostly share theirs, so they travel packed: the 8 bytes of a run's hash plus
   a small header for each stretch.
+* The words around a passage differ from document to document, so the runs of
+  a common anchor can be very many. They are counted first, and those of an
+  anchor with more than ``CROWD`` are spread over several parts by their hash.
 * Repeats merge into maximal intervals of words before they return to their
   documents, which are read in parts of bounded size.
 """
@@ -27,12 +30,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newslens.llm.blocks import part_of, pieces, split_by, text_parts, unpack
 from newslens.llm.words import Words, window_hashes
 
 WINDOW = 20
 ANCHOR = 6
+#: Runs of one anchor that stay in one part.
+CROWD = 1 << 20
+#: Runs that an anchor has in a batch before they are counted; one place in a text gives it at most 15.
+COUNTED = 32
 
 _STRETCH = np.dtype([("doc", "i8"), ("start", "i4"), ("runs", "i4")])
 _SPAN = np.dtype([("doc", "i8"), ("start", "i4"), ("stop", "i4")])
@@ -68,8 +76,8 @@ def _spans(docs: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
     return out
 
 
-def _hash_runs(batches: Iterator[pa.RecordBatch], window: int, anchor: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Repeats inside the batch as spans, and one copy of every run, packed by part."""
+def _own_runs(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per batch its repeats as spans, and document, row, start, hash and anchor of one copy of every run."""
     for batch in pieces(batches):
         docs = batch.column(0).to_numpy()
         order = np.argsort(docs, kind="stable")
@@ -85,17 +93,49 @@ def _hash_runs(batches: Iterator[pa.RecordBatch], window: int, anchor: int, part
         repeat = _repeats(runs)
         spans = _spans(docs[row[repeat]], start[repeat], window)
         row, start, runs, anchors = (x[~repeat] for x in (row, start, runs, anchors))
+        yield spans, docs[row], row, start, runs, anchors
+
+
+def _count_runs(batches: Iterator[pa.RecordBatch], window: int, anchor: int, counted: int) -> Iterator[pa.RecordBatch]:
+    """Anchors with at least ``counted`` runs in a batch, and how many."""
+    for *_, anchors in _own_runs(batches, window, anchor):
+        found, runs = np.unique(anchors, return_counts=True)
+        many = runs >= counted
+        yield pa.RecordBatch.from_arrays([pa.array(found[many].view(np.int64)), pa.array(runs[many].astype(np.int64))], names=["anchor", "runs"])
+
+
+def _crowds(docs: DataFrame, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors with more than ``CROWD`` runs, in order, and over how many parts each is spread."""
+    counts = docs.mapInArrow(partial(_count_runs, window=window, anchor=ANCHOR, counted=COUNTED), "anchor long, runs long")
+    rows = counts.groupBy("anchor").agg(F.sum("runs").alias("runs")).where(F.col("runs") > CROWD).collect()
+    anchors, runs = np.array([r.anchor for r in rows], np.int64).view(np.uint64), np.array([r.runs for r in rows], np.int64)
+    order = np.argsort(anchors)
+    return anchors[order], (-(-runs[order] // CROWD)).astype(np.uint64)
+
 
+def _parts_of_runs(runs: np.ndarray, anchors: np.ndarray, crowds: tuple[np.ndarray, np.ndarray], parts: int) -> np.ndarray:
+    """The part where a run meets its equals."""
+    to, (crowded, ways) = anchors % np.uint64(parts), crowds
+    if len(crowded):
+        known = np.minimum(np.searchsorted(crowded, anchors), len(crowded) - 1)
+        many = np.flatnonzero(crowded[known] == anchors)
+        to[many] = (to[many] + runs[many] % ways[known[many]]) % np.uint64(parts)
+    return to.astype(np.int32)
+
+
+def _hash_runs(batches: Iterator[pa.RecordBatch], window: int, anchor: int, crowds: tuple[np.ndarray, np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
+    """Repeats inside the batch as spans, and one copy of every run, packed by part."""
+    for spans, docs, row, start, runs, anchors in _own_runs(batches, window, anchor):
         packed: dict[int, list[bytes]] = {}
         if len(runs):
-            new = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)])
+            to = _parts_of_runs(runs, anchors, crowds, parts)
+            new = np.flatnonzero(np.r_[True, (to[1:] != to[:-1]) | (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)])
             stretches = np.zeros(len(new), _STRETCH)
-            stretches["doc"], stretches["start"] = docs[row[new]], start[new]
+            stretches["doc"], stretches["start"] = docs[new], start[new]
             stretches["runs"] = np.diff(np.r_[new, len(runs)])
-            to = (anchors[new] % np.uint64(parts)).astype(np.int32)
-            tails = dict(split_by(np.repeat(to, stretches["runs"]), runs))
-            for part, (own,) in split_by(to, stretches):
-                packed[part] = [own.tobytes(), tails[part][0].tobytes(), b""]
+            hashes = dict(split_by(to, runs))
+            for part, (own,) in split_by(to[new], stretches):
+                packed[part] = [own.tobytes(), hashes[part][0].tobytes(), b""]
         for part, (own,) in split_by(spans["doc"] % parts, spans):
             packed.setdefault(part, [b"", b"", b""])[2] = own.tobytes()
         if packed:
@@ -169,13 +209,17 @@ def _digest(table: pa.Table, spans: np.ndarray, id_col: str, text_col: str) -> p
     return pa.table({id_col: table[id_col], "n_words": n_words, "n_removed": n_removed, "kept_sha256": [hashlib.sha256(x).hexdigest() for x in kept]})
 
 
+def _packed_runs(docs: DataFrame, window: int, parts: int) -> DataFrame:
+    """The runs of all documents, given as id and text, by the part where they meet."""
+    crowds = _crowds(docs, window) if parts > 1 else (np.zeros(0, np.uint64),) * 2
+    return docs.mapInArrow(partial(_hash_runs, window=window, anchor=ANCHOR, crowds=crowds, parts=parts), "part int, stretches binary, hashes binary, spans binary")
+
+
 def _applied(docs: DataFrame, finish: Callable, schema, window: int, id_col: str, text_col: str) -> DataFrame:
     if window < ANCHOR:
         raise ValueError(f"window must be at least {ANCHOR} words")
     parts = text_parts(docs, text_col)
-    packed = docs.where(f"`{id_col}` is not null and `{text_col}` is not null").select(id_col, text_col).mapInArrow(
-        partial(_hash_runs, window=window, anchor=ANCHOR, parts=parts), "part int, stretches binary, hashes binary, spans binary"
-    )
+    packed = _packed_runs(docs.where(f"`{id_col}` is not null and `{text_col}` is not null").select(id_col, text_col), window, parts)
 
     def met(table: pa.Table) -> pa.Table:
         return _meet(table, window, parts)

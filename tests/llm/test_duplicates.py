@@ -9,11 +9,12 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from newslens.llm.components import components
 from newslens.llm.similarity_join import keep_first_of_groups, similar_groups
-from newslens.llm.substring_dedup import ANCHOR, _sliding_min, remove_repeats, repeat_digests
+from newslens.llm.substring_dedup import ANCHOR, _packed_runs, _sliding_min, remove_repeats, repeat_digests
 from newslens.llm.words import WORD, Words, window_hashes
 
 SCHEMA = "doc_id long, text string, part int, n_words string"
@@ -112,6 +113,17 @@ def test_passages_with_half_equal_hashes_stay(spark):
     assert [r.n_removed for r in repeat_digests(docs).collect()] == [0, 0]
 
 
+def test_runs_around_a_common_passage_spread(spark, monkeypatch):
+    monkeypatch.setattr("newslens.llm.substring_dedup.CROWD", 200)
+    monkeypatch.setattr("newslens.llm.substring_dedup.text_parts", lambda *_: 7)
+    passage = [f"p{i}" for i in range(19)]
+    rows = [(i, " ".join([f"a{i}-{n}" for n in range(12)] + passage + [f"b{i % 150}-{n}" for n in range(12)]), 0, None) for i in range(300)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    sizes = [r.size for r in _packed_runs(docs.select("doc_id", "text"), 20, 7).groupBy("part").agg(F.sum(F.octet_length("hashes")).alias("size")).collect()]
+    assert max(sizes) < 2 * sum(sizes) / 7
+    assert {r.doc_id: words_of(r.text) for r in remove_repeats(docs).collect()} == kept_words(rows, 20)
+
+
 @pytest.mark.parametrize(("seed", "size", "percent"), [(1, 3, 90), (3, 5, 80), (4, 1, 60)])
 def test_groups_match_brute_force(spark, seed, size, percent):
     rows = corpus(seed)
