@@ -11,10 +11,17 @@ the shingles it has there. So any two linked sets share a signature, and no
 pair needs to be guessed at.
 
 Sets that share a signature, directly or through others, form a family, and
-all links lie inside families. Each family is compared exactly, in blocks of
-``BLOCK`` documents; a task gets two blocks and reports only which documents
-hang together, never all pairs. Equal sets are settled before that: each task
-passes on one copy per set, and one per signature.
+all links lie inside families. Equal sets are settled before that: each task
+passes on one copy per set, and one per signature. A family is compared exactly,
+in blocks of ``BLOCK`` documents, and a task reports only which documents hang
+together, never all pairs:
+
+* Every block first meets one block of representatives, which settles most near
+  copies and copies each text about once.
+* Documents that still hang apart are then held against each other by sketches
+  of ``BITS`` bits. A bit tells whether an odd number of shingles fall on it, so two sets
+  differ in at least as many shingles as their sketches in bits, and no link is
+  lost. Only texts that could link to another group by this are compared.
 """
 
 from __future__ import annotations
@@ -29,12 +36,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm.blocks import pieces, split_by, text_parts, unpack
+from newslens.llm.blocks import PART_BYTES, pieces, split_by, text_parts, unpack
 from newslens.llm.components import components, cut_lineage
 from newslens.llm.words import Words, mix, window_hashes
 
 #: Documents of one family that are compared together.
 BLOCK = 1000
+#: Blocks whose sketches a task gets from each side.
+WIDE = 8
+#: Bits of a sketch.
+BITS = 1024
 #: A shingle in at most so many sets of a comparison is counted pair by pair.
 FEW = 8
 
@@ -188,10 +199,9 @@ def _hang_together(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _compare(table: pa.Table, size: int, percent: int) -> pa.Table:
-    """Links from the first document to the others of each group, within each pair of blocks."""
+    """Links from the first document to the others of each group, among the texts of each ``meeting``."""
     found = []
-    family = table.select(["family", "low", "high"]).to_pandas()
-    for at in family.groupby(["family", "low", "high"]).indices.values():
+    for at in table.select(["meeting"]).to_pandas().groupby("meeting").indices.values():
         part = table.take(pa.array(at))
         ids, sets = part["id"].to_numpy(), list(shingle_sets(part["text"].combine_chunks(), size))
         order = np.argsort(ids, kind="stable")
@@ -203,6 +213,65 @@ def _compare(table: pa.Table, size: int, percent: int) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
+def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Number of shingles, sketch and text bytes of each document."""
+    for batch in pieces(batches):
+        sets = list(shingle_sets(batch.column(1), size))
+        odd = [np.packbits(np.bincount((mix(s) % np.uint64(BITS)).astype(np.int64), minlength=BITS) % 2 == 1).tobytes() for s in sets]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(odd, pa.binary()), pc.binary_length(batch.column(1)).cast(pa.int64())],
+            names=["id", "n", "sketch", "bytes"],
+        )
+
+
+def _could_link(table: pa.Table, percent: int, block: int) -> pa.Table:
+    """The documents of two sides that could link to another group, by the ``meeting`` of two blocks in which they could."""
+    ids, group, n, own, size = (table[c].to_numpy() for c in ("id", "component", "n", "own", "bytes"))
+    sketch = unpack(table["sketch"], np.uint64).reshape(len(ids), -1)
+    family, low, high = (table[c][0].as_py() for c in ("family", "low", "high"))
+    sides = [np.array_split(at, -(-len(at) // block)) if len(at) else [] for at in (np.flatnonzero(own == low), np.flatnonzero(own == high))]
+    rows, meetings = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i, a in enumerate(sides[0]):
+        for j, b in enumerate(sides[1]):
+            if low == high and j < i:
+                continue
+            apart = np.zeros((len(a), len(b)), np.int64)
+            for x, y in zip(sketch[a].T, sketch[b].T):
+                apart += np.bitwise_count(x[:, None] ^ y)
+            could = ((100 + percent) * apart <= (100 - percent) * (n[a][:, None] + n[b])) & (group[a][:, None] != group[b])
+            rows.append(np.union1d(a[could.any(axis=1)], b[could.any(axis=0)]))
+            meetings.append(np.full(len(rows[-1]), hash((family, low, high, i, j))))
+    at = np.concatenate(rows)
+    return pa.table({"id": ids[at], "meeting": np.concatenate(meetings), "bytes": size[at]})
+
+
+def _with_representatives(family: DataFrame) -> DataFrame:
+    """``(id, family, blocks, meeting)``: each block of a family meets the family's first block."""
+    blocks = family.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = family.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    meets = F.when((F.col("own") == 0) & (F.col("blocks") > 1), F.sequence(F.lit(1), F.col("blocks") - 1)).otherwise(F.array("own"))
+    members = members.select("id", F.col("component").alias("family"), "blocks", F.explode(meets).alias("block"))
+    return members.select("id", "family", "blocks", F.xxhash64("family", "block").alias("meeting"))
+
+
+def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(id, family, component, own, low, high)``: sides ``low`` and ``high`` of a family that have documents of different groups.
+
+    The largest group of a family has sides of its own, which need not meet each other.
+    """
+    members = members.join(groups, "id", "left").select("id", "family", F.coalesce("component", "id").alias("component"))
+    sizes = members.groupBy("family", "component").agg(F.count("*").alias("size"))
+    top = sizes.groupBy("family").agg(F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("all")).where("all > top.size")
+    side = WIDE * BLOCK
+    top = top.select("family", F.col("top.component").alias("largest"), F.ceil((F.col("all") - F.col("top.size")) / side).alias("others"), F.ceil(F.col("top.size") / side).alias("own_sides"))
+    members, spread = members.join(top, "family"), F.xxhash64("id")
+    large = F.col("component") == F.col("largest")
+    members = members.withColumn("own", F.when(large, F.col("others") + F.pmod(spread, "own_sides")).otherwise(F.pmod(spread, "others")))
+    last = F.col("others") - 1 + F.when(large, 0).otherwise(F.col("own_sides"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    return members.select("id", "family", "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
 def _linked_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``(id, component)`` of every document that links with one of another text, and of some exact copies."""
     parts = text_parts(docs, "text")
@@ -220,19 +289,30 @@ def _linked_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     packed = docs.mapInArrow(partial(_sign, size=size, percent=percent, parts=parts), "part int, signatures binary, docs binary, links binary")
     # Two documents share many signatures, so their links gather once more before they become rows.
     links = packed.groupBy("part").applyInArrow(met, "part int, links binary").groupBy("part").applyInArrow(different, "a long, b long")
-    family = components(links)
-    blocks = family.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = family.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
-    members = members.select("id", F.col("component").alias("family"), "own", F.explode(others).alias("other"))
-    members = members.select("id", "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    members = cut_lineage(_with_representatives(components(links)))
+    block = BLOCK
 
     def compared(table: pa.Table) -> pa.Table:
         return _compare(table, size, percent)
 
-    task = F.pmod(F.xxhash64("family", "low", "high"), F.lit(parts))
-    links = docs.join(members, "id").withColumn("task", task).groupBy("task").applyInArrow(compared, "a long, b long")
-    return components(links)
+    def could_link(table: pa.Table) -> pa.Table:
+        return _could_link(table, percent, block)
+
+    def met_texts(meetings: DataFrame, tasks: int) -> DataFrame:
+        task = F.pmod("meeting", F.lit(tasks))
+        return docs.join(meetings.select("id", "meeting"), "id").withColumn("task", task).groupBy("task").applyInArrow(compared, "a long, b long")
+
+    links = cut_lineage(met_texts(members, 2 * parts + 1))  # representatives at most double the text
+    groups = components(links)
+    large = members.where("blocks > 1").select("id", "family").distinct()
+    if large.isEmpty():
+        return groups
+    apart = cut_lineage(_still_apart(large, groups))
+    sketches = docs.join(apart.select("id").distinct(), "id").select("id", "text").mapInArrow(partial(_sketch, size=size), "id long, n long, sketch binary, bytes long")
+    meetings = apart.join(sketches, "id").groupBy("family", "low", "high").applyInArrow(could_link, "id long, meeting long, bytes long")
+    meetings = cut_lineage(meetings)
+    copied = meetings.agg(F.sum("bytes")).first()[0] or 0
+    return components(links.union(met_texts(meetings, int(copied // PART_BYTES) | 1))) if copied else groups
 
 
 def similar_groups(docs: DataFrame, shingle: int = 3, percent: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

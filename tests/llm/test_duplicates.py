@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from newslens.llm.components import components
-from newslens.llm.similarity_join import keep_first_of_groups, similar_groups
+from newslens.llm.similarity_join import _with_representatives, keep_first_of_groups, similar_groups
 from newslens.llm.substring_dedup import ANCHOR, _packed_runs, _sliding_min, remove_repeats, repeat_digests
 from newslens.llm.words import WORD, Words, window_hashes
 
@@ -135,10 +135,17 @@ def test_groups_match_brute_force(spark, seed, size, percent):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, (_, g) in want.items() if i == g)
 
 
-def test_groups_larger_than_a_block(spark, monkeypatch):
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (1, 60)])
+def test_groups_larger_than_a_block(spark, monkeypatch, size, percent):
     monkeypatch.setattr("newslens.llm.similarity_join.BLOCK", 7)
+    monkeypatch.setattr("newslens.llm.similarity_join.WIDE", 2)
     rows = corpus(5)
-    assert {r[0]: (r[1], r[2]) for r in similar_groups(spark.createDataFrame(rows, SCHEMA), 3, 90).collect()} == groups(rows, 3, 90)
+    assert {r[0]: (r[1], r[2]) for r in similar_groups(spark.createDataFrame(rows, SCHEMA), size, percent).collect()} == groups(rows, size, percent)
+
+
+def test_texts_to_compare_grow_with_the_family(spark):
+    family = spark.range(100_000).select("id", F.lit(0).cast("long").alias("component"))
+    assert _with_representatives(family).count() < 2.5 * 100_000
 
 
 def test_groups_of_odd_tables(spark):
@@ -149,7 +156,7 @@ def test_groups_of_odd_tables(spark):
 
 def test_corpus_drops_near_copies_of_four_fifths(spark):
     words = [f"w{i}" for i in range(104)]
-    near, other = (words[:-n] + [f"x{i}" for i in range(n)] for n in (10, 13))  # 90 of 110 and 87 of 113 shingles in common
+    near, other = (words[:-n] + [f"{n}-{i}" for i in range(n)] for n in (10, 13))  # 90 of 110 and 87 of 113 shingles in common
     docs = spark.createDataFrame([(i, " ".join(x), 0, None) for i, x in enumerate([words, near, other])], SCHEMA)
     assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == [0, 2]
 
