@@ -30,3 +30,11 @@ def running_total(rows: DataFrame, group: str, chunk: str, order: list[str], val
     within = Window.partitionBy(group, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select(group, chunk, F.coalesce(F.sum("_chunk_total").over(before), F.lit(0)).alias("_before"))
     return rows.join(chunks, [group, chunk]).withColumn(name, F.col("_before") + F.coalesce(F.sum(value).over(within), F.lit(0))).drop("_before")
+
+
+def unused(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores before it while the table has such a column."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
