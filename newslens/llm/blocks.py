@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 #: Text bytes that one part holds on average.
 PART_BYTES = 8 << 20
+#: Bits of the bitmap that tells which documents are wanted: 8 MB.
+MARKS = 1 << 26
 #: Text bytes that a task works on at a time; a longer text is worked on alone.
 PIECE_BYTES = 6 << 20
 
@@ -54,3 +56,18 @@ def split_by(parts: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, lis
 def unpack(column: pa.ChunkedArray, dtype) -> np.ndarray:
     """The values that all rows of a binary column hold, one after another."""
     return np.frombuffer(b"".join(x for x in column.to_pylist() if x), dtype)
+
+
+def likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``id`` is in ``ids``, and perhaps some others, without moving any text.
+
+    Ids are marked in a bitmap of fixed size, which every task gets. So a join
+    that follows shuffles the wanted texts, not all.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(MARKS)) + 1
+    marks = ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+    marks = marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("marks"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.join(F.broadcast(marks), F.bitmap_bucket_number(place) == F.col("bucket"))
+    return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(docs.columns)

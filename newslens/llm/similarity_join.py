@@ -11,17 +11,18 @@ the shingles it has there. So any two linked sets share a signature, and no
 pair needs to be guessed at.
 
 Sets that share a signature, directly or through others, form a family, and
-all links lie inside families. Equal sets are settled before that: each task
-passes on one copy per set, and one per signature. A family is compared exactly,
-in blocks of ``BLOCK`` documents, and a task reports only which documents hang
-together, never all pairs:
-
-* Every block first meets one block of representatives, which settles most near
-  copies and copies each text about once.
-* Documents that still hang apart are then held against each other by sketches
-  of ``BITS`` bits. A bit tells whether an odd number of shingles fall on it, so two sets
-  differ in at least as many shingles as their sketches in bits, and no link is
-  lost. Only texts that could link to another group by this are compared.
+all links lie inside families. Most sets of a family only have some passage in
+common, so they are first held against each other by sketches, and only texts
+that could link are moved. A bit of a sketch tells whether an odd number of shingles fall
+on it, so two sets differ in at least as many shingles as their sketches in bits,
+and no link is lost. Equal sets count as one throughout.
+
+The texts are then compared exactly, in blocks of ``BLOCK``, and a task reports only
+which documents hang together, never all pairs:
+
+* Every block first meets one block of representatives, which settles most near copies.
+* Documents of a family that still hang apart are held against each other by
+  sketches once more, block by block, and those that could link are compared.
 """
 
 from __future__ import annotations
@@ -36,16 +37,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm.blocks import PART_BYTES, pieces, split_by, text_parts, unpack
+from newslens.llm.blocks import PART_BYTES, likely_rows, pieces, split_by, text_parts, unpack
 from newslens.llm.components import components, cut_lineage
 from newslens.llm.words import Words, mix, window_hashes
 
-#: Documents of one family that are compared together.
-BLOCK = 1000
+#: Documents of one family that are compared together, and how many bytes their texts may have on average.
+BLOCK, BLOCK_BYTES = 1000, PART_BYTES
 #: Blocks whose sketches a task gets from each side.
 WIDE = 8
-#: Bits of a sketch.
-BITS = 1024
 #: A shingle in at most so many sets of a comparison is counted pair by pair.
 FEW = 8
 
@@ -67,15 +66,25 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield runs[:0]
 
 
-def _set_keys(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Size and 128-bit digest of each document's set."""
+def _sketch(shingles: np.ndarray) -> bytes:
+    """Parities of the shingles on as many bits as there are shingles, rounded up to a power of two."""
+    bits = max(64, 1 << int(len(shingles) - 1).bit_length()) if len(shingles) else 64
+    at = (mix(shingles) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=bits) & 1).astype(bool)).tobytes()
+
+
+def _describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Size, 128-bit digest and sketch of each document's set, and the bytes of its text."""
     for batch in pieces(batches):
-        rows = [(len(s), s.sum(), mix(s).sum()) for s in shingle_sets(batch.column(1), size)]
-        n, a, b = (np.array(x) for x in zip(*rows)) if rows else (np.zeros(0, np.int64),) * 3
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(n.astype(np.int64)), pa.array(a.astype(np.uint64).view(np.int64)), pa.array(b.astype(np.uint64).view(np.int64))],
-            names=["id", "n", "a", "b"],
-        )
+        n, a, b, sketches = [], [], [], []
+        for s in shingle_sets(batch.column(1), size):
+            n.append(len(s))
+            a.append(s.sum())
+            b.append(mix(s).sum())
+            sketches.append(_sketch(s))
+        digests = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (a, b)]
+        length = pc.binary_length(batch.column(1)).cast(pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), *digests, pa.array(sketches, pa.binary()), length], names=["id", "n", "a", "b", "sketch", "bytes"])
 
 
 class _Band:
@@ -186,18 +195,22 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def _hang_together(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the first one reachable by links, from exact similarities."""
-    m, n, common = len(sets), np.array([len(s) for s in sets]), _common(sets)
-    linked = 100 * common >= percent * (n[:, None] + n - common)
+def _first_reachable(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first one reachable."""
+    first, before = np.arange(len(linked)), None
     np.fill_diagonal(linked, True)
-    first, before = np.arange(m), None
     while before is None or (first != before).any():
-        before, first = first, np.where(linked, first, m).min(axis=1)
+        before, first = first, np.where(linked, first, len(linked)).min(axis=1)
         first = first[first]
     return first
 
 
+def _hang_together(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the first one reachable by links, from exact similarities."""
+    n, common = np.array([len(s) for s in sets]), _common(sets)
+    return _first_reachable(100 * common >= percent * (n[:, None] + n - common))
+
+
 def _compare(table: pa.Table, size: int, percent: int) -> pa.Table:
     """Links from the first document to the others of each group, among the texts of each ``meeting``."""
     found = []
@@ -213,53 +226,85 @@ def _compare(table: pa.Table, size: int, percent: int) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Number of shingles, sketch and text bytes of each document."""
-    for batch in pieces(batches):
-        sets = list(shingle_sets(batch.column(1), size))
-        odd = [np.packbits(np.bincount((mix(s) % np.uint64(BITS)).astype(np.int64), minlength=BITS) % 2 == 1).tobytes() for s in sets]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(odd, pa.binary()), pc.binary_length(batch.column(1)).cast(pa.int64())],
-            names=["id", "n", "sketch", "bytes"],
-        )
-
-
-def _could_link(table: pa.Table, percent: int, block: int) -> pa.Table:
-    """The documents of two sides that could link to another group, by the ``meeting`` of two blocks in which they could."""
-    ids, group, n, own, size = (table[c].to_numpy() for c in ("id", "component", "n", "own", "bytes"))
-    sketch = unpack(table["sketch"], np.uint64).reshape(len(ids), -1)
-    family, low, high = (table[c][0].as_py() for c in ("family", "low", "high"))
+class _Sketches:
+    """Sets known by their sizes and sketches."""
+
+    def __init__(self, table: pa.Table) -> None:
+        self.n, sketches = table["n"].to_numpy(), table["sketch"].to_pylist()
+        self.width = np.array([len(s) // 8 for s in sketches], np.int64)
+        self.words = {w: unpack(table["sketch"].filter(pa.array(self.width == w)), np.uint64).reshape(-1, w) for w in np.unique(self.width)}
+        self.row = np.zeros(len(sketches), np.int64)
+        for w in self.words:
+            self.row[self.width == w] = np.arange(len(self.words[w]))
+
+    def _folded(self, at: np.ndarray, width: int, to: int) -> np.ndarray:
+        words = self.words[width][self.row[at]]
+        while words.shape[1] > to:
+            half = words.shape[1] // 2
+            words = words[:, :half] ^ words[:, half:]
+        return words
+
+    def could_link(self, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+        """Which of the sets ``a`` could link with which of ``b``: a matrix."""
+        could = np.zeros((len(a), len(b)), bool)
+        for wide in np.unique(self.width[a]):
+            rows = np.flatnonzero(self.width[a] == wide)
+            for other in np.unique(self.width[b]):
+                columns, width = np.flatnonzero(self.width[b] == other), min(wide, other)
+                n, m = self.n[a[rows]][:, None], self.n[b[columns]]
+                if 100 * min(n.max(), m.max()) < percent * max(n.min(), m.min()):
+                    continue
+                apart = np.zeros((len(rows), len(columns)), np.int64)
+                for x, y in zip(self._folded(a[rows], wide, width).T, self._folded(b[columns], other, width).T):
+                    apart += np.bitwise_count(x[:, None] ^ y)
+                could[np.ix_(rows, columns)] = (100 + percent) * np.maximum(apart, np.abs(n - m)) <= (100 - percent) * (n + m)
+        return could
+
+
+def _possible_groups(table: pa.Table, percent: int) -> pa.Table:
+    """The documents of a meeting that could link with another one, and the first document that each could reach (``around``)."""
+    every = np.arange(table.num_rows)
+    first = _first_reachable(_Sketches(table).could_link(every, every, percent))
+    at = pa.array(np.flatnonzero(np.bincount(first, minlength=len(first))[first] > 1))
+    return table.select(["id", "meeting", "bytes"]).take(at).append_column("around", table["id"].take(pa.array(first)).take(at))
+
+
+def _possible_links(table: pa.Table, percent: int, block: int) -> pa.Table:
+    """The documents of two sides of a family that could link to another group, by the two blocks (``around``) in which they could."""
+    sketches, group, own = _Sketches(table), table["component"].to_numpy(), table["own"].to_numpy()
+    low, high = (table[c][0].as_py() for c in ("low", "high"))
     sides = [np.array_split(at, -(-len(at) // block)) if len(at) else [] for at in (np.flatnonzero(own == low), np.flatnonzero(own == high))]
-    rows, meetings = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    rows, around = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for i, a in enumerate(sides[0]):
         for j, b in enumerate(sides[1]):
             if low == high and j < i:
                 continue
-            apart = np.zeros((len(a), len(b)), np.int64)
-            for x, y in zip(sketch[a].T, sketch[b].T):
-                apart += np.bitwise_count(x[:, None] ^ y)
-            could = ((100 + percent) * apart <= (100 - percent) * (n[a][:, None] + n[b])) & (group[a][:, None] != group[b])
+            could = sketches.could_link(a, b, percent) & (group[a][:, None] != group[b])
             rows.append(np.union1d(a[could.any(axis=1)], b[could.any(axis=0)]))
-            meetings.append(np.full(len(rows[-1]), hash((family, low, high, i, j))))
-    at = np.concatenate(rows)
-    return pa.table({"id": ids[at], "meeting": np.concatenate(meetings), "bytes": size[at]})
+            around.append(np.full(len(rows[-1]), i * len(sides[1]) + j))
+    at = pa.array(np.concatenate(rows))
+    return table.select(["id", "meeting", "bytes"]).take(at).append_column("around", pa.array(np.concatenate(around)))
 
 
 def _with_representatives(family: DataFrame) -> DataFrame:
-    """``(id, family, blocks, meeting)``: each block of a family meets the family's first block."""
-    blocks = family.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = family.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    """Documents with their ``meeting``: each block of a family meets the family's first block.
+
+    ``family`` has the ``component`` and ``bytes`` of each document; other columns stay.
+    """
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("bytes") / BLOCK_BYTES)).cast("int")
+    members = family.join(family.groupBy("component").agg(F.greatest(blocks, F.lit(1)).alias("blocks")), "component")
+    members = members.withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     meets = F.when((F.col("own") == 0) & (F.col("blocks") > 1), F.sequence(F.lit(1), F.col("blocks") - 1)).otherwise(F.array("own"))
-    members = members.select("id", F.col("component").alias("family"), "blocks", F.explode(meets).alias("block"))
-    return members.select("id", "family", "blocks", F.xxhash64("family", "block").alias("meeting"))
+    members = members.withColumn("block", F.explode(meets)).withColumn("meeting", F.xxhash64("component", "block"))
+    return members.withColumnRenamed("component", "family").drop("own", "block")
 
 
 def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``(id, family, component, own, low, high)``: sides ``low`` and ``high`` of a family that have documents of different groups.
+    """Members of families that have documents of different groups, by the sides ``low`` and ``high`` that are to meet.
 
     The largest group of a family has sides of its own, which need not meet each other.
     """
-    members = members.join(groups, "id", "left").select("id", "family", F.coalesce("component", "id").alias("component"))
+    members = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = members.groupBy("family", "component").agg(F.count("*").alias("size"))
     top = sizes.groupBy("family").agg(F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("all")).where("all > top.size")
     side = WIDE * BLOCK
@@ -269,11 +314,11 @@ def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     members = members.withColumn("own", F.when(large, F.col("others") + F.pmod(spread, "own_sides")).otherwise(F.pmod(spread, "others")))
     last = F.col("others") - 1 + F.when(large, 0).otherwise(F.col("own_sides"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
-    return members.select("id", "family", "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return members.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
 
 
-def _linked_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(id, component)`` of every document that links with one of another text, and of some exact copies."""
+def _families(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(id, component)`` of the documents that share a signature, directly or through others."""
     parts = text_parts(docs, "text")
 
     def met(table: pa.Table) -> pa.Table:
@@ -288,31 +333,38 @@ def _linked_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     packed = docs.mapInArrow(partial(_sign, size=size, percent=percent, parts=parts), "part int, signatures binary, docs binary, links binary")
     # Two documents share many signatures, so their links gather once more before they become rows.
-    links = packed.groupBy("part").applyInArrow(met, "part int, links binary").groupBy("part").applyInArrow(different, "a long, b long")
-    members = cut_lineage(_with_representatives(components(links)))
-    block = BLOCK
+    return components(packed.groupBy("part").applyInArrow(met, "part int, links binary").groupBy("part").applyInArrow(different, "a long, b long"))
+
+
+def _linked_documents(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(id, component)`` of every document that links with one of another set; ``sets`` describes one document of each set."""
+    block, possible = BLOCK, "id long, meeting long, bytes long, around long"
+
+    def possible_groups(table: pa.Table) -> pa.Table:
+        return _possible_groups(table, percent)
+
+    def possible_links(table: pa.Table) -> pa.Table:
+        return _possible_links(table, percent, block)
 
     def compared(table: pa.Table) -> pa.Table:
         return _compare(table, size, percent)
 
-    def could_link(table: pa.Table) -> pa.Table:
-        return _could_link(table, percent, block)
-
-    def met_texts(meetings: DataFrame, tasks: int) -> DataFrame:
-        task = F.pmod("meeting", F.lit(tasks))
-        return docs.join(meetings.select("id", "meeting"), "id").withColumn("task", task).groupBy("task").applyInArrow(compared, "a long, b long")
+    def linked(meetings: DataFrame) -> DataFrame:
+        """Links among the texts of each meeting."""
+        meetings = cut_lineage(meetings.select("id", F.xxhash64("meeting", "around").alias("meeting"), "bytes"))
+        tasks = int((meetings.agg(F.sum("bytes")).first()[0] or 0) // PART_BYTES) | 1
+        texts = likely_rows(docs, meetings.select("id")).join(meetings.select("id", "meeting"), "id")
+        return texts.withColumn("task", F.pmod("meeting", F.lit(tasks))).groupBy("task").applyInArrow(compared, "a long, b long")
 
-    links = cut_lineage(met_texts(members, 2 * parts + 1))  # representatives at most double the text
+    members = cut_lineage(_with_representatives(_families(docs, size, percent).join(sets, "id")))
+    links = cut_lineage(linked(members.groupBy("meeting").applyInArrow(possible_groups, possible)))
     groups = components(links)
-    large = members.where("blocks > 1").select("id", "family").distinct()
+    large = members.where("blocks > 1").drop("meeting").dropDuplicates(["id", "family"])
     if large.isEmpty():
         return groups
-    apart = cut_lineage(_still_apart(large, groups))
-    sketches = docs.join(apart.select("id").distinct(), "id").select("id", "text").mapInArrow(partial(_sketch, size=size), "id long, n long, sketch binary, bytes long")
-    meetings = apart.join(sketches, "id").groupBy("family", "low", "high").applyInArrow(could_link, "id long, meeting long, bytes long")
-    meetings = cut_lineage(meetings)
-    copied = meetings.agg(F.sum("bytes")).first()[0] or 0
-    return components(links.union(met_texts(meetings, int(copied // PART_BYTES) | 1))) if copied else groups
+    apart = _still_apart(large, groups).select("id", "n", "sketch", "bytes", "family", "component", "own", "low", "high")
+    apart = apart.withColumn("meeting", F.xxhash64("family", "low", "high"))
+    return components(links.union(linked(apart.groupBy("family", "low", "high").applyInArrow(possible_links, possible))))
 
 
 def similar_groups(docs: DataFrame, shingle: int = 3, percent: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -325,9 +377,10 @@ def similar_groups(docs: DataFrame, shingle: int = 3, percent: int = 90, id_col:
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known = docs.where("id is not null")
-    keys = cut_lineage(docs.mapInArrow(partial(_set_keys, size=shingle), "id long, n long, a long, b long"))
+    keys = cut_lineage(docs.mapInArrow(partial(_describe, size=shingle), "id long, n long, a long, b long, sketch binary, bytes long"))
     copies = keys.where("n > 0").groupBy("n", "a", "b").agg(F.min("id").alias("first"))
-    groups = _linked_documents(known, shingle, percent).select(F.col("id").alias("first"), "component")
+    sets = keys.where("n > 0").join(copies.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    groups = _linked_documents(known, sets.select("id", "n", "sketch", "bytes"), shingle, percent).select(F.col("id").alias("first"), "component")
     copies = copies.join(groups, "first", "left")
     group = F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id"))
     return keys.join(copies, ["n", "a", "b"], "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), group.alias("component_id"))

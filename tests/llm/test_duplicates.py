@@ -144,7 +144,7 @@ def test_groups_larger_than_a_block(spark, monkeypatch, size, percent):
 
 
 def test_texts_to_compare_grow_with_the_family(spark):
-    family = spark.range(100_000).select("id", F.lit(0).cast("long").alias("component"))
+    family = spark.range(100_000).select("id", F.lit(0).cast("long").alias("component"), F.lit(100).alias("bytes"))
     assert _with_representatives(family).count() < 2.5 * 100_000
 
 
