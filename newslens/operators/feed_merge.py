@@ -35,14 +35,21 @@ ORDER_KEYS = ["DATEADDED", "from_feed", "received_at", "file_name", "line_no"]
 IDS_PER_PART = 1_000_000
 
 
+#: Where a stored event came from, so that later deliveries can be compared with it; NULL but for ``from_feed`` if it didn't land as a line.
+ORIGIN = T.StructType(
+    [
+        T.StructField("from_feed", T.BooleanType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+    ]
+)
+
+
 def _stored_candidates(stored: DataFrame) -> DataFrame:
-    return stored.select(
-        *schemas.RAW_EVENTS.fieldNames(),
-        F.lit(False).alias("from_feed"),
-        F.lit(None).cast("timestamp").alias("received_at"),
-        F.lit(None).cast("string").alias("file_name"),
-        F.lit(None).cast("long").alias("line_no"),
-    )
+    """Stored rows with their origin; without one they count as not landed."""
+    known = [F.col(f.name) if f.name in stored.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in ORIGIN]
+    return stored.select(*schemas.RAW_EVENTS.fieldNames(), *known).na.fill(False, ["from_feed"])
 
 
 def _latest(candidates: DataFrame) -> DataFrame:
@@ -50,7 +57,7 @@ def _latest(candidates: DataFrame) -> DataFrame:
     rest = [f for f in fields if f not in ORDER_KEYS and f != "GLOBALEVENTID"]
     winner = F.max(F.struct(*ORDER_KEYS, *rest))
     best = candidates.where(F.col("GLOBALEVENTID").isNotNull()).groupBy("GLOBALEVENTID").agg(winner.alias("w"))
-    return best.select("GLOBALEVENTID", "w.*").select(*fields, "from_feed")
+    return best.select("GLOBALEVENTID", "w.*").select(*fields, *ORIGIN.names)
 
 
 def upsert_feed_events(stored: DataFrame, parsed_lines: DataFrame) -> DataFrame:
@@ -59,29 +66,36 @@ def upsert_feed_events(stored: DataFrame, parsed_lines: DataFrame) -> DataFrame:
     The greatest DATEADDED wins (NULL lowest). On equal DATEADDED a landed
     line beats a stored row; among lines the later received_at, then the
     greater file name, then the greater line number wins; among stored rows
-    identical copies collapse. Output: the 61 event fields and ``from_feed``.
+    identical copies collapse. Stored rows that landed earlier compare as lines
+    if they carry their origin. Output: the 61 event fields and the origin.
     """
     new = valid_rows(parsed_lines, "export").withColumn("from_feed", F.lit(True))
     return _latest(_stored_candidates(stored).unionByName(new))
 
 
-def _id_part(event_id: str = "GLOBALEVENTID") -> Column:
+def id_part(event_id: str = "GLOBALEVENTID") -> Column:
+    """The partition of an event id in tables that landings update; ids that are NULL have none."""
     return F.floor(F.col(event_id) / IDS_PER_PART).cast("long").alias("id_part")
 
 
-def _write_parts(events: DataFrame, path: str, replace: str) -> None:
-    rows = events.select(*schemas.RAW_EVENTS.fieldNames(), _id_part()).hint("rebalance", "id_part")
+def write_id_parts(rows: DataFrame, path: str, replace: str) -> None:
+    """Writes rows partitioned by their ``id_part``; with ``replace`` as 'dynamic', other partitions stay."""
+    rows = rows.hint("rebalance", "id_part")
     rows.write.mode("overwrite").option("partitionOverwriteMode", replace).partitionBy("id_part").parquet(path)
 
 
+def _write_parts(events: DataFrame, path: str, replace: str) -> None:
+    write_id_parts(events.select(*schemas.RAW_EVENTS.fieldNames(), *ORIGIN.names, id_part()), path, replace)
+
+
 def write_events_table(stored: DataFrame, path: str) -> None:
     """Writes the latest delivery of each event id as a table that :func:`merge_events_table` keeps up to date."""
     _write_parts(_latest(_stored_candidates(stored)), path, "static")
 
 
 def read_events_table(spark: SparkSession, path: str) -> DataFrame:
-    """The table's events with the id partition they lie in."""
-    return spark.read.schema(T.StructType([*schemas.RAW_EVENTS, T.StructField("id_part", T.LongType())])).parquet(path)
+    """The table's events with their origin and the id partition they lie in."""
+    return spark.read.schema(T.StructType([*schemas.RAW_EVENTS, *ORIGIN, T.StructField("id_part", T.LongType())])).parquet(path)
 
 
 def merge_events_table(spark: SparkSession, parsed_lines: DataFrame, path: str) -> None:
@@ -92,7 +106,7 @@ def merge_events_table(spark: SparkSession, parsed_lines: DataFrame, path: str)
     merged rows are checkpointed before they replace what they were read from.
     Landing the same lines again changes nothing.
     """
-    touched = F.broadcast(valid_rows(parsed_lines, "export").select(_id_part()).distinct())
+    touched = F.broadcast(valid_rows(parsed_lines, "export").select(id_part()).distinct())
     stored = read_events_table(spark, path).join(touched, "id_part", "left_semi")
     _write_parts(upsert_feed_events(stored, parsed_lines).checkpoint(), path, "dynamic")
 

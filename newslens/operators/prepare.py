@@ -66,8 +66,8 @@ def clean_events(
     return out.where(F.col("event_date").between(F.lit(start), F.lit(end)))
 
 
-def clean_mentions(raw: DataFrame) -> DataFrame:
-    """Raw mentions to six columns plus the signed delay in seconds; no filter."""
+def clean_mentions(raw: DataFrame, *keep: str) -> DataFrame:
+    """Raw mentions to six columns plus the signed delay in seconds, and the columns to ``keep``; no filter."""
     event_ts = parse_feed_time("EventTimeDate")
     mention_ts = parse_feed_time("MentionTimeDate")
     return raw.select(
@@ -78,6 +78,7 @@ def clean_mentions(raw: DataFrame) -> DataFrame:
         F.col("Confidence").alias("confidence"),
         F.col("MentionSourceName").alias("source"),
         (F.unix_seconds(mention_ts) - F.unix_seconds(event_ts)).alias("delay_seconds"),
+        *keep,
     )
 
 
@@ -100,9 +101,9 @@ def relevant_mentions(
     return within_horizon(confident(clean, min_confidence), days)
 
 
-def relevant_from_raw(raw: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
-    """Raw mentions straight to relevant mentions."""
-    return relevant_mentions(clean_mentions(raw), days)
+def relevant_from_raw(raw: DataFrame, days: int = HORIZON_DAYS, *keep: str) -> DataFrame:
+    """Raw mentions straight to relevant mentions, with further raw columns to ``keep``."""
+    return relevant_mentions(clean_mentions(raw, *keep), days)
 
 
 def stage_events(spark: SparkSession, clean: DataFrame, path: str) -> DataFrame:

@@ -484,12 +484,22 @@ def append_feed_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Stores the events as a table, merges landed lines into it and the mentions, and shows the country-month report."""
-    from newslens.plans.refresh import refresh_reports as refresh
+    """Stores the events and mentions as tables, applies the landed lines to them, and shows the country-month report."""
+    from newslens.plans import refresh
 
     t, out = tables(spark, folder), new_work_dir(spark, "refresh")
-    feed_merge.write_events_table(t.events, f"{out}/events")
-    return refresh(spark, t.mentions, t.feed_lines, out)
+    refresh.start_tables(spark, t.events, t.mentions, out)
+    refresh.apply_landing(spark, t.feed_lines, out)
+    return refresh.country_months(spark, out)
+
+
+def landing_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every figure of the country-month report that the landed lines change, before and after."""
+    from newslens.plans import refresh
+
+    t, out = tables(spark, folder), new_work_dir(spark, "landing")
+    refresh.start_tables(spark, t.events, t.mentions, out)
+    return refresh.apply_landing(spark, t.feed_lines, out)
 
 
 # Batch report suite ------------------------------------------------------------------

@@ -2,7 +2,8 @@
 
 A report is a folder of comma-separated parts with a header line, replaced
 as a whole on every write. Reading back always uses an explicit schema, so
-numbers come back as numbers and nothing depends on inference.
+numbers come back as numbers and nothing depends on inference. NULL is written
+as nothing and empty text as a pair of quotes; quotes within text are doubled.
 """
 
 from __future__ import annotations
@@ -14,15 +15,23 @@ from pyspark.sql import types as T
 COUNTRY_COUNTS = T.StructType([T.StructField("code", T.StringType()), T.StructField("count", T.LongType())])
 
 
+#: How text is set in quotes, so that quotes, backslashes and line breaks in it survive.
+_QUOTING = {"quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: Stands for a pair of quotes while a report is read, since Spark would read that as NULL.
+_EMPTY = "\x00"
+
+
 def write_report(df: DataFrame, folder: str, header: bool = True) -> None:
-    """Writes ``df`` as a CSV folder, replacing any earlier version; outer spaces of text stay."""
-    writer = df.write.mode("overwrite").option("header", str(header).lower())
-    writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(folder)
+    """Writes ``df`` as a CSV folder, replacing any earlier version."""
+    df.write.mode("overwrite").options(**_QUOTING).option("header", str(header).lower()).csv(folder)
 
 
-def read_report(spark: SparkSession, folder: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """Reads a CSV report folder with an explicit schema; empty fields read as NULL."""
-    return spark.read.schema(schema).option("header", str(header).lower()).csv(folder)
+def read_report(spark: SparkSession, folder: str, schema: T.StructType | str, header: bool = True) -> DataFrame:
+    """Reads a CSV report folder with an explicit schema; text comes back as written, line breaks and outer spaces too."""
+    reader = spark.read.schema(schema).options(**_QUOTING).option("multiLine", "true").option("emptyValue", _EMPTY)
+    rows = reader.option("header", str(header).lower()).csv(folder)
+    texts = [f.name for f in rows.schema if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({name: F.when(F.col(name) == _EMPTY, "").otherwise(F.col(name)) for name in texts})
 
 
 def read_country_counts(spark: SparkSession, path: str) -> DataFrame:
