@@ -70,6 +70,22 @@ def with_share(df: DataFrame, value: str, out: str, scale: float = 1.0, over: li
     return df.withColumn(out, F.try_divide(F.lit(scale) * F.col(value), F.sum(value).over(w)))
 
 
+def country_coverage_bias(events: DataFrame, relevant: DataFrame) -> DataFrame:
+    """Mentions of each country's events beside what events of the same types get worldwide on average.
+
+    A ratio below 1 means that the country is overlooked. Events are reduced to
+    one row per country and root code, from which the worldwide means follow.
+    """
+    counted = events.select("event_id", "country", "root_code").join(matched_counts(relevant), "event_id", "left")
+    cells = counted.groupBy("country", "root_code").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("n").isNull()).alias("unreported"), F.coalesce(F.sum("n"), F.lit(0)).alias("mentions")
+    )
+    alike = Window.partitionBy("root_code")
+    cells = cells.withColumn("expected", F.col("events") * F.sum("mentions").over(alike) / F.sum("events").over(alike))
+    sums = cells.groupBy("country").agg(*(F.sum(c).alias(c) for c in ("events", "unreported", "mentions", "expected")))
+    return sums.withColumn("ratio", F.try_divide("mentions", "expected"))
+
+
 def event_coverage(events: DataFrame, relevant: DataFrame) -> DataFrame:
     """Per clean event row whose id has relevant mentions: its count and score."""
     counts = matched_counts(relevant)
@@ -170,6 +186,15 @@ def coverage_by_quad(events: DataFrame, relevant: DataFrame, code_labels: DataFr
 E = f"({CLEAN_EVENTS_SQL})"
 R = f"({RELEVANT_MENTIONS_SQL})"
 
+COUNTRY_COVERAGE_BIAS_SQL = f"""
+WITH n AS (SELECT event_id, count(*) AS n FROM {R} GROUP BY event_id),
+c AS (SELECT country, root_code, coalesce(n, 0) AS n FROM ({CLEAN_EVENTS_SQL}) LEFT JOIN n USING (event_id)),
+x AS (SELECT *, avg(n) OVER (PARTITION BY root_code) AS typical FROM c)
+SELECT country, count(*) AS events, count(*) FILTER (WHERE n = 0) AS unreported, CAST(sum(n) AS BIGINT) AS mentions,
+       sum(typical) AS expected, CASE WHEN sum(typical) > 0 THEN sum(n) / sum(typical) END AS ratio
+FROM x GROUP BY country
+"""
+
 MENTIONS_PER_EVENT_SQL = f"""
 SELECT event_id, count(event_id) AS mentions FROM {R} GROUP BY event_id
 """

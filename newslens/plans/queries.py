@@ -21,8 +21,11 @@ from newslens.operators import (
     geography,
     indicators,
     outlets,
+    overlap,
     prepare,
     profile,
+    reach,
+    shifts,
     statistics,
     timeline,
 )
@@ -439,6 +442,29 @@ def coverage_indicators(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.coverage_indicators(*_er(spark, folder))
 
 
+def country_coverage_bias(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.country_coverage_bias(*_er(spark, folder))
+
+
+def coverage_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return shifts.coverage_shifts(geography.mentions_by_country_month(*_er(spark, folder)))
+
+
+def outlet_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return overlap.outlet_overlap(_relevant(spark, folder))
+
+
+def outlet_speed(spark: SparkSession, folder: str) -> DataFrame:
+    return overlap.outlet_speed(_relevant(spark, folder))
+
+
+def period_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes one summary per day of coverage, and answers every month, quarter and year from the summaries."""
+    out = new_work_dir(spark, "day_summaries")
+    reach.write_day_summaries(_relevant(spark, folder), out)
+    return reach.period_reach(spark, out)
+
+
 # Landed feed lines ------------------------------------------------------------------
 
 def ingest_event_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Running counts maintained as feed files land.
 
-Both jobs are streaming aggregations whose state lives in the checkpoint
-(no watermark, so a record arriving late still counts). Every micro-batch
+All jobs are streaming aggregations whose state lives in the checkpoint.
+Activity and coverage have no watermark, so a record arriving late still
+counts; attention closes a day of mentions some time after it. Every micro-batch
 writes the groups it changed to its own folder, ``updates/batch_id=N``,
 replacing that folder if the batch is replayed after a failure; the current
 value of a group is the one from its latest batch. State is bounded by the
@@ -19,6 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from newslens import schemas
+from newslens.functions.dates import utc_date
+from newslens.operators.attention import attention_from_days
 from newslens.operators.coverage import mentions_per_event
 from newslens.operators.prepare import HORIZON_DAYS, clean_events, relevant_from_raw
 from newslens.operators.timeline import events_by_month
@@ -31,7 +34,7 @@ def _write_updates(out_dir: str):
     return write
 
 
-def _start(
+def start_updates(
     counts: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool
 ) -> StreamingQuery:
     writer = (
@@ -103,7 +106,7 @@ def start_monthly_activity(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_dir)
     )
-    return _start(events_by_month(clean_events(raw)), out_dir, checkpoint_dir, available_now)
+    return start_updates(events_by_month(clean_events(raw)), out_dir, checkpoint_dir, available_now)
 
 
 def monthly_activity(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -138,9 +141,37 @@ def start_event_coverage(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_dir)
     )
-    return _start(mentions_per_event(relevant_from_raw(raw, days)), out_dir, checkpoint_dir, available_now)
+    return start_updates(mentions_per_event(relevant_from_raw(raw, days)), out_dir, checkpoint_dir, available_now)
 
 
 def event_coverage(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current relevant mentions per event id maintained by :func:`start_event_coverage`."""
     return latest_values(spark, out_dir, ["event_id"], "mentions")
+
+
+def start_event_attention(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    lateness: str = "62 days",
+    files_per_batch: int = 1000,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keeps what :func:`event_attention` needs up to date as mention files land.
+
+    That is the number of relevant mentions per event and day of the report. A day
+    closes once mentions made ``lateness`` after it have arrived: its counts leave
+    the state, which so holds the open attention windows and not all history, and
+    mentions of that day that arrive even later no longer count.
+    """
+    raw = spark.readStream.schema(schemas.RAW_MENTIONS).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    relevant = relevant_from_raw(raw).withWatermark("mention_ts", lateness)
+    days = relevant.groupBy("event_id", "event_ts", F.window("mention_ts", "1 day").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    days = days.select("event_id", "event_ts", utc_date(F.col("day.start")).alias("m_date"), "n")
+    return start_updates(days, out_dir, checkpoint_dir, available_now)
+
+
+def event_attention(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each event's current share of all mentions in its two-month window, maintained by :func:`start_event_attention`."""
+    return attention_from_days(latest_values(spark, out_dir, ["event_id", "event_ts", "m_date"], "n"))

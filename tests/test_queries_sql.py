@@ -16,6 +16,7 @@ from newslens.operators import (
     geography,
     indicators,
     outlets,
+    overlap,
     profile,
     statistics,
     timeline,
@@ -106,6 +107,9 @@ CASES = [
     (q.coverage_sample, statistics.COVERAGE_SAMPLE_SQL),
     (q.event_lifespan, indicators.EVENT_LIFESPAN_SQL),
     (q.coverage_drivers, indicators.COVERAGE_DRIVERS_SQL),
+    (q.country_coverage_bias, coverage.COUNTRY_COVERAGE_BIAS_SQL),
+    (q.outlet_overlap, overlap.OUTLET_OVERLAP_SQL),
+    (q.outlet_speed, overlap.OUTLET_SPEED_SQL),
     (q.ingest_event_lines, feed_lines.INGEST_EVENT_LINES_SQL),
     (q.ingest_mention_lines, feed_lines.INGEST_MENTION_LINES_SQL),
     (q.append_feed_mentions, feed_merge.APPEND_FEED_MENTIONS_SQL),

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-from newslens.operators import coverage, prepare, timeline
+from newslens.operators import attention, coverage, prepare, timeline
 from newslens.plans.common import relevant_mentions
 from newslens.sources.feed_lines import ingest_event_lines, ingest_mention_lines
 from newslens.sources.tables import read_table
 from newslens.staging import shared_dir
-from newslens.streaming import counters, feed_ingest
+from newslens.streaming import alerts, counters, feed_ingest
+from tests.conftest import assert_same, duck, raw_mentions
 
 
 def _dirs(spark):
@@ -49,6 +53,48 @@ def test_event_coverage_stream(spark, tiny_dir):
     assert got == want
 
 
+@pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
+def test_event_attention_stream(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    out = _land_and_run(spark, read_table(spark, folder, "news_mentions"), "MentionTimeDate", counters.start_event_attention)
+    assert_same(counters.event_attention(spark, out), duck(folder), attention.EVENT_ATTENTION_SQL)
+
+
+def test_attention_closes_old_days(spark):
+    # Mentions made up for the test: the last one comes a year after its day has closed.
+    landing, out, checkpoint = _dirs(spark)
+    for event, day in [(1, 20160101), (1, 20160102), (2, 20170101), (3, 20170102), (1, 20160102)]:
+        at = day * 1_000_000
+        raw_mentions(spark, [{"GLOBALEVENTID": event, "EventTimeDate": at, "MentionTimeDate": at, "Confidence": 50}]).write.mode("append").parquet(landing)
+        counters.start_event_attention(spark, landing, out, checkpoint).awaitTermination()
+    got = {r.event_id: (r.mentions_count, r.mentions_pool) for r in counters.event_attention(spark, out).collect()}
+    assert got == {1: (3, 3), 2: (1, 2), 3: (1, 1)}
+
+
+@pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
+def test_breaking_events_stream(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    out = _land_and_run(spark, read_table(spark, folder, "news_mentions"), "MentionTimeDate", alerts.start_breaking_events)
+    assert_same(alerts.breaking_events(spark, out), duck(folder), alerts.STREAM_BREAKING_EVENTS_SQL)
+
+
+def test_late_reports_move_an_alert(spark):
+    # Reports made up for the test; they land in random order, three at a time.
+    start, rng = dt.datetime(2017, 1, 1), random.Random(4)
+    hours = [0, 1, 2, 3, 20, 23, 24, 24, 24, 25, 26, 40, 60, 61]
+    reports = [{"GLOBALEVENTID": 5, "EventTimeDate": 20170101000000, "MentionTimeDate": int((start + dt.timedelta(hours=h)).strftime("%Y%m%d%H%M%S")),
+                "Confidence": 50, "MentionSourceName": rng.choice([None, "a", "b", "B"])} for h in hours]
+    # The first window of 24 hours with 7 reports ends at hour 24, without the report of hour 0.
+    inside = [r["MentionSourceName"] for r, h in zip(reports, hours) if 0 < h <= 24]
+    rng.shuffle(reports)
+    landing, out, checkpoint = _dirs(spark)
+    for at in range(0, len(reports), 5):
+        raw_mentions(spark, reports[at : at + 5]).write.mode("append").parquet(landing)
+        alerts.start_breaking_events(spark, landing, out, checkpoint, reports=7).awaitTermination()
+    rows = alerts.breaking_events(spark, out).selectExpr("event_id", "unix_seconds(alert_ts)", "mentions", "outlets").collect()
+    assert list(map(tuple, rows)) == [(5, 1483228800 + 24 * 3600, 8, len(set(inside) - {None}))]
+
+
 def test_feed_ingest_stream(spark, tiny_dir):
     lines = read_table(spark, tiny_dir, "feed_lines")
     out = _land_and_run(spark, lines, "received_at", feed_ingest.start_feed_ingest)
