@@ -12,12 +12,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from newslens import schemas
+from newslens.functions.dates import parse_feed_time
 from newslens.sources.feed_lines import (
     EVENT_MERGE_FIELDS,
     LINE_KEYS,
@@ -52,11 +53,12 @@ def _stored_candidates(stored: DataFrame) -> DataFrame:
     return stored.select(*schemas.RAW_EVENTS.fieldNames(), *known).na.fill(False, ["from_feed"])
 
 
-def _latest(candidates: DataFrame) -> DataFrame:
+def _latest(candidates: DataFrame, *version: str) -> DataFrame:
+    """The standing candidate of each event id, or of each version of it."""
     fields = schemas.RAW_EVENTS.fieldNames()
     rest = [f for f in fields if f not in ORDER_KEYS and f != "GLOBALEVENTID"]
     winner = F.max(F.struct(*ORDER_KEYS, *rest))
-    best = candidates.where(F.col("GLOBALEVENTID").isNotNull()).groupBy("GLOBALEVENTID").agg(winner.alias("w"))
+    best = candidates.where(F.col("GLOBALEVENTID").isNotNull()).groupBy("GLOBALEVENTID", *(F.col(v).alias(f"_{v}") for v in version)).agg(winner.alias("w"))
     return best.select("GLOBALEVENTID", "w.*").select(*fields, *ORIGIN.names)
 
 
@@ -73,6 +75,25 @@ def upsert_feed_events(stored: DataFrame, parsed_lines: DataFrame) -> DataFrame:
     return _latest(_stored_candidates(stored).unionByName(new))
 
 
+def event_history(stored: DataFrame, parsed_lines: DataFrame) -> DataFrame:
+    """Every delivered version of each event, with the time in which it held.
+
+    A version is a distinct DATEADDED of an event id; deliveries that share one
+    are settled as in :func:`upsert_feed_events`. It holds from that time
+    (``valid_from``, UTC) until the next version's (``valid_to``, NULL for the last),
+    so the events as of a moment are the rows that hold then. Output: ``version``
+    (from 1), both times, the 61 event fields and the origin. Deliveries without an
+    id or a valid DATEADDED have no place in the history.
+    """
+    new = valid_rows(parsed_lines, "export").withColumn("from_feed", F.lit(True))
+    dated = _stored_candidates(stored).unionByName(new).where(parse_feed_time("DATEADDED").isNotNull())
+    versions = _latest(dated, "DATEADDED").withColumn("valid_from", parse_feed_time("DATEADDED"))
+    event = Window.partitionBy("GLOBALEVENTID").orderBy("DATEADDED")
+    return versions.select(
+        F.row_number().over(event).alias("version"), "valid_from", F.lead("valid_from").over(event).alias("valid_to"), *schemas.RAW_EVENTS.fieldNames(), *ORIGIN.names
+    )
+
+
 def id_part(event_id: str = "GLOBALEVENTID") -> Column:
     """The partition of an event id in tables that landings update; ids that are NULL have none."""
     return F.floor(F.col(event_id) / IDS_PER_PART).cast("long").alias("id_part")
@@ -194,6 +215,16 @@ SELECT {_ALL}, from_feed FROM (
 WHERE rn = 1
 """
 
+_HISTORY = MERGED_EVENTS_SQL.replace("PARTITION BY GLOBALEVENTID", "PARTITION BY GLOBALEVENTID, DATEADDED").replace(
+    "WHERE GLOBALEVENTID IS NOT NULL", "WHERE GLOBALEVENTID IS NOT NULL AND try_strptime(CAST(DATEADDED AS VARCHAR), '%Y%m%d%H%M%S') IS NOT NULL"
+)
+EVENT_HISTORY_SQL = f"""
+SELECT GLOBALEVENTID, CAST(row_number() OVER event AS INTEGER) AS version, valid_from, lead(valid_from) OVER event AS valid_to,
+       Day_DATE, EventRootCode, GoldsteinScale, ActionGeo_CountryCode, NumMentions, from_feed
+FROM (SELECT *, try_strptime(CAST(DATEADDED AS VARCHAR), '%Y%m%d%H%M%S') AS valid_from FROM ({_HISTORY}))
+WINDOW event AS (PARTITION BY GLOBALEVENTID ORDER BY valid_from)
+"""
+
 UPSERT_FEED_EVENTS_SQL = f"SELECT {_EV}, from_feed FROM ({MERGED_EVENTS_SQL})"
 
 APPEND_FEED_MENTIONS_SQL = f"""

@@ -41,8 +41,9 @@ def clean_events(
     raw: DataFrame,
     start: dt.date = STUDY_START,
     end: dt.date = STUDY_END,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Raw events to the 13 study columns, within ``start..end`` inclusive.
+    """Raw events to the 13 study columns and those to ``keep``, within ``start..end`` inclusive.
 
     Rows whose day is NULL, malformed or outside the period drop; repeated
     rows stay. The country stays a FIPS code.
@@ -62,6 +63,7 @@ def clean_events(
         rounded_goldstein().alias("goldstein"),
         F.col("AvgTone").alias("avg_tone"),
         F.col("ActionGeo_CountryCode").alias("country"),
+        *keep,
     )
     return out.where(F.col("event_date").between(F.lit(start), F.lit(end)))
 

@@ -20,6 +20,7 @@ from newslens.operators import (
     feed_merge,
     geography,
     indicators,
+    joint_drivers,
     outlets,
     overlap,
     prepare,
@@ -438,6 +439,11 @@ def coverage_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.coverage_drivers(*_er(spark, folder))
 
 
+def joint_coverage_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    events = prepare.clean_events(tables(spark, folder).events, keep=("Actor1CountryCode", "Actor2CountryCode"))
+    return joint_drivers.joint_coverage_drivers(events, _relevant(spark, folder))
+
+
 def coverage_indicators(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.coverage_indicators(*_er(spark, folder))
 
@@ -498,6 +504,21 @@ def upsert_feed_events(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select(*UPSERT_COLUMNS)
 
 
+HISTORY_COLUMNS = [
+    "GLOBALEVENTID", "version", "valid_from", "valid_to", "Day_DATE", "EventRootCode", "GoldsteinScale",
+    "ActionGeo_CountryCode", "NumMentions", "from_feed",
+]
+
+
+def event_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every delivered version of each event, and the invalid lines, and shows when each version held."""
+    t, out = tables(spark, folder), new_work_dir(spark, "event_history")
+    parsed = feed_lines.ingest_event_lines(t.feed_lines)
+    feed_lines.quarantine(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    feed_merge.event_history(t.events, parsed).write.mode("overwrite").parquet(f"{out}/history")
+    return spark.read.parquet(f"{out}/history").select(*HISTORY_COLUMNS)
+
+
 APPEND_COLUMNS = ["GLOBALEVENTID", "EventTimeDate", "MentionTimeDate", "MentionSourceName", "Confidence", "origin"]
 
 

@@ -11,7 +11,7 @@ from newslens.operators import feed_merge
 from newslens.plans import queries as q
 from newslens.sources import feed_lines
 from newslens.staging import shared_dir
-from tests.conftest import duck, raw_events, raw_mentions
+from tests.conftest import assert_same, duck, raw_events, raw_mentions
 
 T0 = dt.datetime(2017, 11, 20, 10, 0)
 
@@ -68,6 +68,29 @@ def test_upsert_matches_sql(spark, tiny_dir, odd_dir):
         assert got == want
 
 
+def test_history_matches_sql(spark, tiny_dir, odd_dir):
+    for folder in (tiny_dir, odd_dir):
+        assert_same(q.event_history(spark, folder), duck(folder), feed_merge.EVENT_HISTORY_SQL)
+
+
+def test_history_tells_what_held_when(spark):
+    # Deliveries made up for the test: two stored, one of them twice, then two lines, the second without a valid time.
+    stored = [{"GLOBALEVENTID": 1, "DATEADDED": day * 1_000_000, "EventRootCode": code} for day, code in ((20171101, "01"), (20171101, "01"), (20171103, "03"))]
+    lines = _lines(
+        spark,
+        [
+            ("20171102000000-00.export.CSV", 1, _event_line(1, 20171102000000, "02"), T0),
+            ("20171102000000-00.export.CSV", 2, _event_line(1, 20171301000000, "09"), T0),
+            ("20171103000000-00.export.CSV", 1, _event_line(1, 20171103000000, "04"), T0),
+        ],
+    )
+    history = feed_merge.event_history(raw_events(spark, stored), feed_lines.ingest_event_lines(lines))
+    assert [r.EventRootCode for r in history.orderBy("version").collect()] == ["01", "02", "04"]
+    for moment, code in (("2017-10-31 00:00:00", None), ("2017-11-01 00:00:00", "01"), ("2017-11-02 12:00:00", "02"), ("2017-11-03 00:00:00", "04"), ("2020-01-01 00:00:00", "04")):
+        held = history.where(f"valid_from <= timestamp'{moment} UTC' AND (valid_to IS NULL OR valid_to > timestamp'{moment} UTC')")
+        assert [r.EventRootCode for r in held.collect()] == [code] * (code is not None)
+
+
 def _rounded(rows):
     return {tuple(round(v, 4) if isinstance(v, float) else v for v in r) for r in rows}
 

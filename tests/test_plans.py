@@ -13,7 +13,7 @@ WRITING = {
     "clean_events", "relevant_mentions", "validate_raw_tables", "coverage_by_goldstein", "write_report",
     "ingest_event_lines", "ingest_mention_lines", "upsert_feed_events", "append_feed_mentions",
     "report_suite", "mention_pool", "own_window_mentions", "event_attention", "sql_views",
-    "refresh_reports", "landing_changes", "story_tables", "period_reach",
+    "refresh_reports", "landing_changes", "story_tables", "period_reach", "event_history",
 }
 # The only Python step: the two-sided Student-t p-value of a correlation, one row or a few per country.
 PYTHON_ALLOWED = {"pearson", "spearman", "coverage_indicators"}
