@@ -2,7 +2,8 @@
 
 Texts are compared in lower case with white space runs as one space, byte by
 byte. An item of ``m`` bytes counts as contained if some stretch of the
-document is within ``m * edits_percent / 100`` edits of it.
+document is within ``m * edits_percent / 100`` edits of it. Items too short for the
+filter to allow an edit (under 16 bytes) are found exactly.
 
 The search filters by the q-gram lemma: ``e`` edits spoil at most ``q * e`` of
 the item's ``m - q + 1`` runs of ``q`` bytes, and the unspoilt ones lie on
@@ -30,6 +31,9 @@ EDITS_PERCENT = 8
 #: Bytes of items that one pass over the documents searches for.
 BLOCK_BYTES = 4 << 20
 
+#: Shared runs that are looked at together, so that common ones don't fill a task's memory.
+SHARED_RUNS = 1 << 21
+
 _Q = 8
 _BITS = 22
 
@@ -65,7 +69,7 @@ class ItemIndex:
         data, rows = plain_bytes(pa.array(texts, pa.string()))
         items = [bytes(data[a:b]).strip() for a, b in zip(rows[:-1], rows[1:])]
         self.ids, self.items = zip(*[(i, x) for i, x in zip(ids, items) if i is not None and len(x) >= _Q]) or ((), ())
-        sizes = np.array([len(x) for x in self.items])
+        self.sizes = sizes = np.array([len(x) for x in self.items])
         self.edits = np.minimum(sizes * edits_percent // 100, (sizes - _Q) // _Q)
         self.least = sizes - _Q + 1 - _Q * self.edits
         grams = np.concatenate([_grams(np.frombuffer(x, np.uint8)) for x in self.items])
@@ -78,8 +82,8 @@ class ItemIndex:
         self.seen = np.zeros(1 << _BITS, bool)
         self.seen[_slots(self.grams)] = True
 
-    def candidates(self, data: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Row, item and first diagonal of each band with enough shared runs."""
+    def candidates(self, data: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Item and first diagonal of each band with enough shared runs."""
         if len(data) < _Q:
             return
         grams = _grams(data)
@@ -87,18 +91,30 @@ class ItemIndex:
         place = np.minimum(np.searchsorted(self.grams, grams[hits]), len(self.grams) - 1)
         real = self.grams[place] == grams[hits]
         hits, place = hits[real], place[real]
+        upto, low = np.cumsum(self.first[place + 1] - self.first[place]), 0
+        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        while low < len(hits):
+            high = max(low + 1, int(np.searchsorted(upto, (upto[low - 1] if low else 0) + SHARED_RUNS, "right")))
+            keys = np.concatenate([keys, self._bands(hits[low:high], place[low:high])])
+            counts = np.concatenate([counts, np.ones(len(keys) - len(counts), np.int64)])
+            keys, at = np.unique(keys, return_inverse=True)
+            counts = np.bincount(at, counts, len(keys)).astype(np.int64)
+            item, low = keys >> 40, high
+            diagonal = (keys & ((1 << 40) - 1)) * (self.edits[item] + 1) - (1 << 20)
+            # A band is complete once the search has passed the end of its last diagonal.
+            complete = diagonal + 2 * self.edits[item] + 2 + self.sizes[item] < hits[low] if low < len(hits) else np.ones(len(keys), bool)
+            enough = complete & (counts >= self.least[item])
+            yield from zip(item[enough].tolist(), diagonal[enough].tolist())
+            keys, counts = keys[~complete], counts[~complete]
+
+    def _bands(self, hits: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Item and band of every run that the items share with these places of the text, once for each of the two bands it lies in."""
         many = self.first[place + 1] - self.first[place]
         posting = np.repeat(self.first[place], many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
         hits, item = np.repeat(hits, many), self.item[posting]
         # Diagonals count over the whole batch, so bands of different rows differ by themselves.
-        width = self.edits[item] + 1
-        band = (hits - self.at[posting] + (1 << 20)) // width
-        keys = np.concatenate([(item << 40) | band, (item << 40) | (band - 1)])
-        keys, counts = np.unique(keys, return_counts=True)
-        item = keys >> 40
-        enough = counts >= self.least[item]
-        for key, i in zip(keys[enough], item[enough]):
-            yield int(i), int(key & ((1 << 40) - 1)) * int(self.edits[i] + 1) - (1 << 20)
+        band = (hits - self.at[posting] + (1 << 20)) // (self.edits[item] + 1)
+        return np.concatenate([(item << 40) | band, (item << 40) | (band - 1)])
 
     def search(self, texts: pa.Array) -> dict[tuple[int, int], int]:
         """Edits of the best match for each (row, item) that matches."""

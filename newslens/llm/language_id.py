@@ -111,9 +111,10 @@ def train(docs: DataFrame, per_language: int = PER_LANGUAGE, id_col: str = "doc_
     """Machines fitted on documents with a known language that aren't held out."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col(id_col).isNotNull() & ~held_out(id_col, 4, 2)).select(id_col, "lang", "text")
     counts = known.groupBy("lang").count().collect()  # a row for each language
-    share = F.create_map(*(F.lit(x) for lang, n in counts for x in (lang, per_language / n))) if counts else F.create_map(F.lit(""), F.lit(0.0))
-    draw = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) / 1_000_000
-    chosen = known.where(draw < share[F.col("lang")]).select("lang", "text")
+    # Hashes run from -2**63 to 2**63 - 1; a language's documents below its limit are drawn.
+    limits = {lang: min((1 << 63) - 1, int(per_language / n * (1 << 64)) - (1 << 63)) for lang, n in counts}
+    limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair)) if counts else F.create_map(F.lit(""), F.lit(0))
+    chosen = known.where(F.xxhash64(id_col) < limit[F.col("lang")]).select("lang", "text")
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):

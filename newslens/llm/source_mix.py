@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newslens.llm.columns import running_total, words
+from newslens.llm.columns import running_total, unused, words
 from newslens.llm.components import cut_lineage
 
 #: Words of one slot.
@@ -112,10 +112,11 @@ def mixed_texts(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block: int
     unique. The same documents give the same mix.
     """
     sizes, targets = _measured(docs, weights, id_col, text_col)
-    pieces = _pieces(sizes, targets, block, seed).withColumnsRenamed({"id": id_col, "first": "first_word", "words": "_taken"})
-    texts = docs.withColumn("_words", words(F.col(text_col))).drop("slot", "first_word")
-    piece = F.array_join(F.slice("_words", (F.col("first_word") + 1).cast("int"), F.col("_taken").cast("int")), " ")
-    columns = [piece.alias(text_col) if c == text_col else F.col(c) for c in texts.columns if c != "_words"]
+    split, taken = unused(docs, "words"), unused(docs, "taken")
+    pieces = _pieces(sizes, targets, block, seed).withColumnsRenamed({"id": id_col, "first": "first_word", "words": taken})
+    texts = docs.withColumn(split, words(F.col(text_col))).drop("slot", "first_word")
+    piece = F.array_join(F.slice(split, (F.col("first_word") + 1).cast("int"), F.col(taken).cast("int")), " ")
+    columns = [piece.alias(text_col) if c == text_col else F.col(c) for c in texts.columns if c != split]
     return texts.join(pieces, id_col).select(*columns, "slot", "first_word")
 
 

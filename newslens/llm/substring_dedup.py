@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.llm.blocks import part_of, pieces, split_by, text_parts, unpack
+from newslens.llm.columns import unused
 from newslens.llm.words import Words, window_hashes
 
 WINDOW = 20
@@ -229,8 +230,9 @@ def _applied(docs: DataFrame, finish: Callable, schema, window: int, id_col: str
     def finished(rows: pa.Table, found: pa.Table) -> pa.Table:
         return finish(rows.select(range(1, rows.num_columns)), unpack(found["spans"], _SPAN), id_col, text_col)
 
-    placed = docs.select(part_of(id_col, text_col, parts).alias("_part"), "*")
-    return placed.groupBy("_part").cogroup(spans.groupBy("part")).applyInArrow(finished, schema)
+    own = unused(docs, "part")
+    placed = docs.select(part_of(id_col, text_col, parts).alias(own), "*")
+    return placed.groupBy(own).cogroup(spans.groupBy("part")).applyInArrow(finished, schema)
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -66,19 +66,21 @@ def segments(before: np.ndarray, after: np.ndarray) -> list[tuple[int, int]]:
     each positive word. A segment is maximal if no part of it and no longer
     segment around it scores more.
     """
-    found: list[tuple[int, int, float, float]] = []
+    # Start, end and totals of each segment, and the nearest earlier one with a smaller total before it. Following
+    # these links skips segments that can't be joined, so the time grows with the words and not with their square.
+    found: list[tuple[int, int, float, float, int]] = []
     for at, (low, high) in enumerate(zip(before.tolist(), after.tolist())):
-        start = at
+        start, j = at, len(found) - 1
         while True:
-            j = len(found) - 1
             while j >= 0 and found[j][2] >= low:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= high:
                 break
-            start, low = found[j][0], found[j][2]
+            start, _, low, _, earlier = found[j]
             del found[j:]
-        found.append((start, at, low, high))
-    return [(a, b) for a, b, _, _ in found]
+            j = earlier
+        found.append((start, at, low, high, j))
+    return [(a, b) for a, b, *_ in found]
 
 
 @dataclass

@@ -8,7 +8,7 @@ from a small table of labelled addresses.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -43,13 +43,22 @@ def fitting_rule(host: Column, path: Column, rules: Mapping[str, str]) -> tuple[
     return rule, verdict
 
 
-def logistic(x: np.ndarray, y: np.ndarray, rounds: int = 300, ridge: float = 1e-3) -> np.ndarray:
-    """Weights and, last, the constant of a logistic regression; both labels weigh the same."""
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
+def logistic(blocks: Iterable[np.ndarray], y: np.ndarray, rounds: int = 300, ridge: float = 1e-3) -> np.ndarray:
+    """Weights and, last, the constant of a logistic regression on rows given in blocks; both labels weigh the same.
+
+    Only the rows' few numbers other than 0 are kept.
+    """
+    rows, columns, values, n, width = [], [], [], 0, 0
+    for x in blocks:
+        row, column = np.nonzero(x)
+        rows, columns, values = [*rows, row + n], [*columns, column], [*values, x[row, column]]
+        n, width = n + len(x), x.shape[1]
+    row, column, value = (np.concatenate(part) for part in (rows, columns, values))
     share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y == 0).sum()))
-    share, (w, speed) = share.astype(np.float32), np.zeros((2, x.shape[1]), np.float32)
+    w, speed = np.zeros((2, width + 1))
     for _ in range(rounds):
-        speed = 0.9 * speed + x.T @ (share * (y - 1 / (1 + np.exp(-(x @ w))))) - ridge * w
+        error = share * (y - 1 / (1 + np.exp(-np.bincount(row, value * w[column], n) - w[-1])))
+        speed = 0.9 * speed + np.append(np.bincount(column, value * error[row], width), error.sum()) - ridge * w
         w = w + 2 * speed
     return w
 
@@ -62,7 +71,7 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> np.ndarray:
     y = table["blocked"].to_numpy()
     if not 0 < y.sum() < len(y):
         return np.r_[np.zeros(1 << BITS), -10.0]
-    return logistic(np.concatenate(list(ngram_rows(table["address"].combine_chunks(), SIZES, BITS))), y)
+    return logistic(ngram_rows(table["address"].combine_chunks(), SIZES, BITS), y)
 
 
 def judge_urls(pages: DataFrame, rules: Mapping[str, str], weights: np.ndarray, id_col: str = "page_id", url_col: str = "url") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -124,6 +125,13 @@ def test_segments_are_maximal(scores):
     assert value(got) == value(search(0, len(scores)))
 
 
+def test_many_segments_take_linear_time():
+    total = np.r_[0, np.cumsum(np.tile([1.0, -1.5], 300_000))]
+    begun = time.process_time()
+    assert len(toxicity.segments(total[:-1:2], total[1::2])) == 300_000
+    assert time.process_time() - begun < 10  # hours if each segment looked at all earlier ones
+
+
 def distance(a: bytes, b: bytes) -> int:
     row = [0] * (len(b) + 1)
     for i, x in enumerate(a, 1):
@@ -148,8 +156,9 @@ def test_benchmark(spark, monkeypatch):
     texts = [f"{prose(30)}\n{items[0].upper()}  {prose(5)}", items[1].replace(" ", "\n", 3), prose(40) + " " + items[2][:70] + "xy" + items[2][72:], items[3][: len(items[3]) // 2], *ODD, prose(300)]
     docs = spark.createDataFrame([(i, t, None, None, "x") for i, t in enumerate(texts)], SCHEMA)
     benchmark = spark.createDataFrame([*enumerate(items), (90, None), (91, ""), (92, "tiny")], "item_id long, text string")
-    for size in (1 << 20, 300):
+    for size, runs in ((1 << 20, 1 << 20), (1 << 20, 40), (300, 7)):
         monkeypatch.setattr("newslens.llm.decontamination.BLOCK_BYTES", size)
+        monkeypatch.setattr("newslens.llm.decontamination.SHARED_RUNS", runs)
         assert sorted((r.doc_id, r.item_id, r.edits > 0) for r in benchmark_matches(docs, benchmark).collect()) == [(0, 0, False), (1, 1, False), (2, 2, True)]
         clean = without_benchmark(docs, benchmark)
         assert clean.schema == docs.schema and {r.doc_id for r in clean.collect()} == set(range(3, len(texts)))
