@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
+from inspect import isgeneratorfunction
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,35 @@ PART_BYTES = 8 << 20
 #: Bits of the bitmap that tells which documents are wanted: 8 MB.
 MARKS = 1 << 26
 #: Text bytes that a task works on at a time; a longer text is worked on alone.
-PIECE_BYTES = 6 << 20
+PIECE_BYTES = 3 << 20
+
+
+def _give_back() -> None:
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # of the GNU C library
+        trim(0)
+
+
+def tidy(function: Callable) -> Callable:
+    """The same function, which afterwards returns the memory it has freed to the system.
+
+    Spark keeps Python workers for later tasks. Without this, each would hold on to
+    what its largest task once needed, beside the memory of the executor's other work.
+    """
+
+    @wraps(function)
+    def once(*args, **kwargs):
+        try:
+            return function(*args, **kwargs)
+        finally:
+            _give_back()
+
+    @wraps(function)
+    def batches(*args, **kwargs):
+        yield from function(*args, **kwargs)
+        _give_back()
+
+    return batches if isgeneratorfunction(function) else once
 
 
 def text_parts(docs: DataFrame, text: str = "text", part_bytes: int = PART_BYTES) -> int:

@@ -24,7 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from newslens.llm.blocks import pieces
+from newslens.llm.blocks import pieces, tidy
 from newslens.llm.words import SPACE, text_buffer
 
 EDITS_PERCENT = 8
@@ -32,7 +32,7 @@ EDITS_PERCENT = 8
 BLOCK_BYTES = 4 << 20
 
 #: Shared runs that are looked at together, so that common ones don't fill a task's memory.
-SHARED_RUNS = 1 << 21
+SHARED_RUNS = 1 << 18
 
 _Q = 8
 _BITS = 22
@@ -182,7 +182,7 @@ def benchmark_matches(
                     names=[id_col, "item_id", "edits"],
                 )
 
-        return search
+        return tidy(search)
 
     texts = docs.selectExpr(f"cast(`{id_col}` as long) `{id_col}`", f"`{text_col}`")
     out = docs.sparkSession.createDataFrame([], schema)
@@ -202,7 +202,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, edits_percent: int
                 clean[[row for row, _ in index.search(batch.column(text_col))]] = False
                 yield batch.filter(pa.array(clean))
 
-        return drop
+        return tidy(drop)
 
     for index in _blocks(benchmark, item_col, "text", edits_percent):
         docs = docs.mapInArrow(pass_over(index), docs.schema)

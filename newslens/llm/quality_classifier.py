@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm.blocks import pieces
+from newslens.llm.blocks import pieces, tidy
 from newslens.llm.samples import held_out, labelled_sample
 from newslens.llm.words import Words, window_hashes
 
@@ -123,7 +123,7 @@ def quality_scores(docs: DataFrame, model: Trees, id_col: str = "doc_id", text_c
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(model.score(statistics(batch.column(2))))], names=[id_col, "held_out", "score"])
 
     texts = docs.select(F.col(id_col).cast("long").alias(id_col), F.coalesce(held_out(id_col, 4, 2), F.lit(False)).alias("held_out"), text_col)
-    scores = texts.mapInArrow(scored, f"`{id_col}` long, held_out boolean, score double")
+    scores = texts.mapInArrow(tidy(scored), f"`{id_col}` long, held_out boolean, score double")
     return scores.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
 
@@ -134,7 +134,7 @@ def keep_good(docs: DataFrame, model: Trees, least: float = GOOD, text_col: str
         for batch in pieces(batches, text_col):
             yield batch.filter(pa.array(model.score(statistics(batch.column(text_col))) >= least))
 
-    return docs.mapInArrow(chosen, docs.schema)
+    return docs.mapInArrow(tidy(chosen), docs.schema)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm.blocks import PART_BYTES, likely_rows, pieces, split_by, text_parts, unpack
+from newslens.llm.blocks import PART_BYTES, likely_rows, pieces, split_by, text_parts, tidy, unpack
 from newslens.llm.components import components, cut_lineage
 from newslens.llm.words import Words, mix, window_hashes
 
@@ -73,6 +73,7 @@ def _sketch(shingles: np.ndarray) -> bytes:
     return np.packbits((np.bincount(at, minlength=bits) & 1).astype(bool)).tobytes()
 
 
+@tidy
 def _describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Size, 128-bit digest and sketch of each document's set, and the bytes of its text."""
     for batch in pieces(batches):
@@ -148,6 +149,7 @@ def _links(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[first], np.unique(links[links["a"] != links["b"]])
 
 
+@tidy
 def _sign(batches: Iterator[pa.RecordBatch], size: int, percent: int, parts: int) -> Iterator[pa.RecordBatch]:
     """One row per signature of the batch, and links between its documents that share one, packed by part."""
     for batch in pieces(batches):
@@ -211,6 +213,7 @@ def _hang_together(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return _first_reachable(100 * common >= percent * (n[:, None] + n - common))
 
 
+@tidy
 def _compare(table: pa.Table, size: int, percent: int) -> pa.Table:
     """Links from the first document to the others of each group, among the texts of each ``meeting``."""
     found = []
@@ -261,6 +264,7 @@ class _Sketches:
         return could
 
 
+@tidy
 def _possible_groups(table: pa.Table, percent: int) -> pa.Table:
     """The documents of a meeting that could link with another one, and the first document that each could reach (``around``)."""
     every = np.arange(table.num_rows)
@@ -269,6 +273,7 @@ def _possible_groups(table: pa.Table, percent: int) -> pa.Table:
     return table.select(["id", "meeting", "bytes"]).take(at).append_column("around", table["id"].take(pa.array(first)).take(at))
 
 
+@tidy
 def _possible_links(table: pa.Table, percent: int, block: int) -> pa.Table:
     """The documents of two sides of a family that could link to another group, by the two blocks (``around``) in which they could."""
     sketches, group, own = _Sketches(table), table["component"].to_numpy(), table["own"].to_numpy()

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm.blocks import part_of, pieces, split_by, text_parts, unpack
+from newslens.llm.blocks import part_of, pieces, split_by, text_parts, tidy, unpack
 from newslens.llm.columns import unused
 from newslens.llm.words import Words, window_hashes
 
@@ -124,6 +124,7 @@ def _parts_of_runs(runs: np.ndarray, anchors: np.ndarray, crowds: tuple[np.ndarr
     return to.astype(np.int32)
 
 
+@tidy
 def _hash_runs(batches: Iterator[pa.RecordBatch], window: int, anchor: int, crowds: tuple[np.ndarray, np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
     """Repeats inside the batch as spans, and one copy of every run, packed by part."""
     for spans, docs, row, start, runs, anchors in _own_runs(batches, window, anchor):
@@ -143,6 +144,7 @@ def _hash_runs(batches: Iterator[pa.RecordBatch], window: int, anchor: int, crow
             yield pa.RecordBatch.from_arrays([pa.array(list(packed), pa.int32()), *(pa.array(x, pa.binary()) for x in zip(*packed.values()))], schema=_PACKED)
 
 
+@tidy
 def _meet(table: pa.Table, window: int, parts: int) -> pa.Table:
     """Repeats among the runs of one part, with the spans already known, by the documents' parts."""
     stretches, hashes = unpack(table["stretches"], _STRETCH), unpack(table["hashes"], np.uint64)
@@ -228,7 +230,7 @@ def _applied(docs: DataFrame, finish: Callable, schema, window: int, id_col: str
     spans = packed.groupBy("part").applyInArrow(met, "part int, spans binary")
 
     def finished(rows: pa.Table, found: pa.Table) -> pa.Table:
-        return finish(rows.select(range(1, rows.num_columns)), unpack(found["spans"], _SPAN), id_col, text_col)
+        return tidy(finish)(rows.select(range(1, rows.num_columns)), unpack(found["spans"], _SPAN), id_col, text_col)
 
     own = unused(docs, "part")
     placed = docs.select(part_of(id_col, text_col, parts).alias(own), "*")
