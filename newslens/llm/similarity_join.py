@@ -3,7 +3,11 @@
 Two documents link when the sets of their shingles have at least ``percent``
 per cent of their union in common; a group is everything reachable by links.
 
-Candidates come from PartEnum signatures. Sets are first put into bands of
+A set links only if ``percent`` per cent of its shingles occur in other sets of
+similar size, so all shingles are first counted as short hashes, and the sets
+that have too many of their own are left out. Most documents are.
+
+Candidates among the others come from PartEnum signatures. Sets are first put into bands of
 similar size, which bounds how many shingles two linked sets can differ in.
 The shingle domain is then partitioned so finely that these differences cannot
 reach every partition, and a set signs each chosen subset of partitions with
@@ -51,6 +55,8 @@ FEW = 8
 _LINK = np.dtype([("a", "i8"), ("b", "i8")])
 _PACKED = pa.schema([("part", pa.int32()), ("signatures", pa.binary()), ("docs", pa.binary()), ("links", pa.binary())])
 
+_SPREAD = pa.schema([("part", pa.int32()), ("shingles", pa.binary()), ("docs", pa.binary()), ("bands", pa.binary())])
+
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Per text its distinct shingles as sorted hashes: A-Z in lower case, whole text if it has fewer words than a shingle."""
@@ -125,6 +131,22 @@ def _bands(percent: int) -> tuple[np.ndarray, dict[int, _Band]]:
     return np.array(lows), {}
 
 
+@tidy
+def _spread(batches: Iterator[pa.RecordBatch], size: int, percent: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """The shingles of each document, packed by part as short hashes with its id and size band."""
+    lows, _ = _bands(percent)
+    for batch in pieces(batches):
+        sets = list(shingle_sets(batch.column(1), size))
+        if not sets:
+            continue
+        n, shingles = np.array([len(s) for s in sets]), mix(np.concatenate(sets))
+        docs, bands = (np.repeat(x, n) for x in (batch.column(0).to_numpy(), np.searchsorted(lows, n, "right").astype(np.int16)))
+        packed = split_by((shingles % np.uint64(parts)).astype(np.int32), (shingles >> np.uint64(32)).astype(np.uint32), docs, bands)
+        found = [(part, *(x.tobytes() for x in columns)) for part, columns in packed]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found), _SPREAD.types)], schema=_SPREAD)
+
+
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a sorted set; sets of at least ``percent`` per cent similarity share one."""
     lows, known = _bands(percent)
@@ -322,6 +344,31 @@ def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     return members.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
 
 
+def _sharing(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """The ``sets`` that have enough shingles in common with others of similar size to link with one of them.
+
+    Hashes are short and some further documents may be read, so a few sets more may stay.
+    """
+    docs = likely_rows(docs, sets)
+    parts = text_parts(docs, "text")
+
+    def shared(table: pa.Table) -> pa.Table:
+        shingles, ids, bands = (unpack(table[c], t) for c, t in (("shingles", np.uint32), ("docs", np.int64), ("bands", np.int16)))
+        order = np.lexsort((bands, shingles))
+        same = (np.diff(shingles[order]) == 0) & (np.diff(bands[order]) <= 1)  # linked sets are at most one band apart
+        ids, times = np.unique(ids[order][np.r_[False, same] | np.r_[same, False]], return_counts=True)
+        found = [(part, i.tobytes(), n.tobytes()) for part, (i, n) in split_by(ids % parts, ids, times.astype(np.uint32))]
+        return pa.table({"part": pa.array([x[0] for x in found], pa.int32()), "docs": pa.array([x[1] for x in found], pa.binary()), "times": pa.array([x[2] for x in found], pa.binary())})
+
+    def summed(table: pa.Table) -> pa.Table:
+        ids, place = np.unique(unpack(table["docs"], np.int64), return_inverse=True)
+        return pa.table({"id": ids, "shared": np.bincount(place, unpack(table["times"], np.uint32), len(ids)).astype(np.int64)})
+
+    packed = docs.mapInArrow(partial(_spread, size=size, percent=percent, parts=parts), "part int, shingles binary, docs binary, bands binary")
+    times = packed.groupBy("part").applyInArrow(shared, "part int, docs binary, times binary").groupBy("part").applyInArrow(summed, "id long, shared long")
+    return cut_lineage(sets.join(times, "id").where(F.col("shared") * 100 >= F.col("n") * percent).drop("shared"))
+
+
 def _families(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``(id, component)`` of the documents that share a signature, directly or through others."""
     parts = text_parts(docs, "text")
@@ -361,15 +408,21 @@ def _linked_documents(docs: DataFrame, sets: DataFrame, size: int, percent: int)
         texts = likely_rows(docs, meetings.select("id")).join(meetings.select("id", "meeting"), "id")
         return texts.withColumn("task", F.pmod("meeting", F.lit(tasks))).groupBy("task").applyInArrow(compared, "a long, b long")
 
-    members = cut_lineage(_with_representatives(_families(docs, size, percent).join(sets, "id")))
-    links = cut_lineage(linked(members.groupBy("meeting").applyInArrow(possible_groups, possible)))
+    def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+        """Over as many tasks as a shuffle has: sketches are few bytes but much work, so Spark would put them into one."""
+        return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+    # The second time, only sets that passed the first count as others.
+    sets = _sharing(docs, _sharing(docs, sets, size, percent), size, percent)
+    members = cut_lineage(_with_representatives(_families(likely_rows(docs, sets), size, percent).join(sets, "id")))
+    links = cut_lineage(linked(dealt(members, "meeting").groupBy("meeting").applyInArrow(possible_groups, possible)))
     groups = components(links)
     large = members.where("blocks > 1").drop("meeting").dropDuplicates(["id", "family"])
     if large.isEmpty():
         return groups
     apart = _still_apart(large, groups).select("id", "n", "sketch", "bytes", "family", "component", "own", "low", "high")
     apart = apart.withColumn("meeting", F.xxhash64("family", "low", "high"))
-    return components(links.union(linked(apart.groupBy("family", "low", "high").applyInArrow(possible_links, possible))))
+    return components(links.union(linked(dealt(apart, "family", "low", "high").groupBy("family", "low", "high").applyInArrow(possible_links, possible))))
 
 
 def similar_groups(docs: DataFrame, shingle: int = 3, percent: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

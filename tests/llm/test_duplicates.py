@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from newslens.llm.components import components
-from newslens.llm.similarity_join import _with_representatives, keep_first_of_groups, similar_groups
+from newslens.llm.similarity_join import _sharing, _with_representatives, keep_first_of_groups, similar_groups
 from newslens.llm.substring_dedup import ANCHOR, _packed_runs, _sliding_min, remove_repeats, repeat_digests
 from newslens.llm.words import WORD, Words, window_hashes
 
@@ -166,3 +166,12 @@ def test_components_of_a_long_chain(spark):
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 1 for i in range(1, 61)} | {100: 100, 200: 100, 300: 100}
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_shared_passages_alone_are_not_compared(spark):
+    # Texts made up for the test: all quote one passage, and only the last two are near copies.
+    quoted = [f"q{i}" for i in range(40)]
+    texts = [" ".join(quoted + [f"w{doc}x{i}" for i in range(60)]) for doc in range(30)]
+    docs = spark.createDataFrame([*enumerate(texts), (30, texts[29] + " end")], "id long, text string")
+    sets = spark.createDataFrame([(i, 98 + i // 30) for i in range(31)], "id long, n long")
+    assert sorted(r.id for r in _sharing(docs, sets, 3, 80).collect()) == [29, 30]
