@@ -6,13 +6,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.operators.coverage import R
 
 #: Pairs of outlets that a task counts at a time.
-PAIRS = 1 << 22
+PAIRS = 1 << 20
+#: Reports by outlets that a task looks at together, and rows that it returns at a time.
+REPORTED, ROWS = 1 << 18, 1 << 16
 _COUNTED = "source_a string, source_b string, events_a long, events_b long, shared long"
 
 
@@ -33,17 +36,27 @@ def _pairs(sizes: np.ndarray, first: np.ndarray, ends: np.ndarray, least_ratio:
         low = high
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], least_ratio: float) -> Iterator[pa.RecordBatch]:
-    """How many events of a batch each two outlets share."""
+def _event_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The lists of outlets of all events, in arrays of bounded size."""
     for batch in batches:
-        lists = batch.column(0)
+        lists, low = batch.column(0), 0
+        total = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
+        while low < len(lists):
+            high = max(low + 1, int(np.searchsorted(total, (total[low - 1] if low else 0) + REPORTED, "right")))
+            yield lists.slice(low, high - low)
+            low = high
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch], least_ratio: float) -> Iterator[pa.RecordBatch]:
+    """How many events of a piece each two outlets share."""
+    for lists in _event_pieces(batches):
         outlets = lists.flatten()
         if not len(outlets):
             continue
-        names, sizes = outlets.field("source").to_pylist(), outlets.field("events").to_numpy(zero_copy_only=False)
-        known = sorted(set(names))
-        place = {name: i for i, name in enumerate(known)}
-        outlet = np.array([place[name] for name in names])
+        names, sizes = outlets.field("source").dictionary_encode(), outlets.field("events").to_numpy(zero_copy_only=False)
+        by_name = pc.sort_indices(names.dictionary)
+        known, place = names.dictionary.take(by_name), np.argsort(by_name.to_numpy())
+        outlet = place[names.indices.to_numpy()]
         ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
         first = np.r_[0, ends[:-1]]
         event = np.repeat(np.arange(len(ends)), ends - first)
@@ -53,12 +66,12 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], least_ratio: float) -> Itera
         size_of[outlet] = sizes
         for a, b in _pairs(sizes, first, ends, least_ratio):
             pairs, shared = np.unique(outlet[a].astype(np.int64) << 32 | outlet[b], return_counts=True)
-            a, b = pairs >> 32, pairs & 0xFFFFFFFF
-            text = pa.array(known, pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [text.take(pa.array(a)), text.take(pa.array(b)), pa.array(size_of[a]), pa.array(size_of[b]), pa.array(shared.astype(np.int64))],
-                names=["source_a", "source_b", "events_a", "events_b", "shared"],
-            )
+            for low in range(0, len(pairs), ROWS):  # names take far more memory than numbers
+                a, b = pairs[low : low + ROWS] >> 32, pairs[low : low + ROWS] & 0xFFFFFFFF
+                yield pa.RecordBatch.from_arrays(
+                    [known.take(pa.array(a)), known.take(pa.array(b)), pa.array(size_of[a]), pa.array(size_of[b]), pa.array(shared[low : low + ROWS].astype(np.int64))],
+                    names=["source_a", "source_b", "events_a", "events_b", "shared"],
+                )
 
 
 def outlet_overlap(relevant: DataFrame, min_shared: int = 5, min_similarity: float = 0.1) -> DataFrame:
