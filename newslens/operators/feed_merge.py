@@ -62,7 +62,7 @@ def _latest(candidates: DataFrame, *version: str) -> DataFrame:
     return best.select("GLOBALEVENTID", "w.*").select(*fields, *ORIGIN.names)
 
 
-def upsert_feed_events(stored: DataFrame, parsed_lines: DataFrame) -> DataFrame:
+def upsert_feed_events(stored: DataFrame, parsed_lines: DataFrame, in_ranges: bool = False) -> DataFrame:
     """Stored events merged with valid landed event lines, one row per event id.
 
     The greatest DATEADDED wins (NULL lowest). On equal DATEADDED a landed
@@ -70,8 +70,14 @@ def upsert_feed_events(stored: DataFrame, parsed_lines: DataFrame) -> DataFrame:
     greater file name, then the greater line number wins; among stored rows
     identical copies collapse. Stored rows that landed earlier compare as lines
     if they carry their origin. Output: the 61 event fields and the origin.
+
+    With ``in_ranges``, for ``stored`` that holds each id once, every task gets a
+    range of ids, and the result can be written by id without moving it again.
     """
     new = valid_rows(parsed_lines, "export").withColumn("from_feed", F.lit(True))
+    if in_ranges:
+        # An id that landed many times is reduced to one row first, so no range grows with its deliveries.
+        return _latest(_stored_candidates(stored).unionByName(_latest(new)).repartitionByRange("GLOBALEVENTID"))
     return _latest(_stored_candidates(stored).unionByName(new))
 
 
@@ -99,14 +105,17 @@ def id_part(event_id: str = "GLOBALEVENTID") -> Column:
     return F.floor(F.col(event_id) / IDS_PER_PART).cast("long").alias("id_part")
 
 
-def write_id_parts(rows: DataFrame, path: str, replace: str) -> None:
-    """Writes rows partitioned by their ``id_part``; with ``replace`` as 'dynamic', other partitions stay."""
-    rows = rows.hint("rebalance", "id_part")
+def write_id_parts(rows: DataFrame, path: str, replace: str, in_ranges: bool = False) -> None:
+    """Writes rows partitioned by their ``id_part``; with ``replace`` as 'dynamic', other partitions stay.
+
+    Rows are gathered by partition first, unless they come ``in_ranges`` of ids and so lie together already.
+    """
+    rows = rows if in_ranges else rows.hint("rebalance", "id_part")
     rows.write.mode("overwrite").option("partitionOverwriteMode", replace).partitionBy("id_part").parquet(path)
 
 
-def _write_parts(events: DataFrame, path: str, replace: str) -> None:
-    write_id_parts(events.select(*schemas.RAW_EVENTS.fieldNames(), *ORIGIN.names, id_part()), path, replace)
+def _write_parts(events: DataFrame, path: str, replace: str, in_ranges: bool = False) -> None:
+    write_id_parts(events.select(*schemas.RAW_EVENTS.fieldNames(), *ORIGIN.names, id_part()), path, replace, in_ranges)
 
 
 def write_events_table(stored: DataFrame, path: str) -> None:
@@ -123,13 +132,14 @@ def merge_events_table(spark: SparkSession, parsed_lines: DataFrame, path: str)
     """Upserts valid landed event lines into the table at ``path``.
 
     Only the partitions that hold a landed id are read and replaced; there is
-    one per million ids, so the list of them is small enough to broadcast. The
+    one per million ids, so the list of them is small enough to broadcast. Their
+    rows are dealt out once, by ranges of ids, both to merge and to write them. The
     merged rows are checkpointed before they replace what they were read from.
     Landing the same lines again changes nothing.
     """
     touched = F.broadcast(valid_rows(parsed_lines, "export").select(id_part()).distinct())
     stored = read_events_table(spark, path).join(touched, "id_part", "left_semi")
-    _write_parts(upsert_feed_events(stored, parsed_lines).checkpoint(), path, "dynamic")
+    _write_parts(upsert_feed_events(stored, parsed_lines, in_ranges=True).checkpoint(), path, "dynamic", in_ranges=True)
 
 
 def _stored_keys(spark: SparkSession, path: str) -> DataFrame | None:

@@ -146,6 +146,23 @@ def test_merge_leaves_other_partitions_alone(spark):
         assert got == [(i, "05" if i == 2 else "01") for i in sorted(set(ids))]
 
 
+def test_merge_moves_stored_rows_once(spark):
+    # Stored rows and landed lines made up for the test: ids from 2 on landed, id 6 three times, ids 7 and 8 are new.
+    name = "20171120100000-00.export.CSV"
+    stored = [{"GLOBALEVENTID": i, "DATEADDED": 20171101000000 if i != 5 else None, "EventRootCode": "01"} for i in (None, 1, 2, 3, 4, 5, 6)]
+    landed = [(2, 20171120100000), (3, 20171101000000), (4, 20161101000000), (5, ""), (6, 20171120100000), (6, 20171120100000), (6, 20171119100000), (7, ""), (8, 1), ("", 1)]
+    lines = _lines(spark, [(name, no, _event_line(event_id, added, f"1{no}"), T0) for no, (event_id, added) in enumerate(landed)])
+    parsed = feed_lines.ingest_event_lines(lines).checkpoint()
+    for rows in (stored, []):
+        events = raw_events(spark, rows)
+        merged = feed_merge.upsert_feed_events(events, parsed, in_ranges=True)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        # Only the landed lines are reduced by id before all rows are dealt out by ranges.
+        assert (plan.count("Exchange rangepartitioning(GLOBALEVENTID"), plan.count("Exchange hashpartitioning")) == (1, 1)
+        want = feed_merge.upsert_feed_events(events, parsed)
+        assert sorted(map(str, merged.collect())) == sorted(map(str, want.collect()))
+
+
 def test_append_of_nothing(spark):
     table_dir = f"{shared_dir(spark)}/test-append-{uuid.uuid4().hex[:8]}"
     assert feed_merge.append_feed_mentions(spark, feed_lines.ingest_mention_lines(_lines(spark, [])), table_dir).count() == 0
