outlet_overlap: add up pairs of outlets by number instead of by name

Symptom: Tasks that add up how many events two outlets share spill to disk.
Evidence: Each row of the sum held both names and both sizes. With 3 GB of memory for six tasks, 7 million mentions spilled 607 MB to disk (4297 MB in memory), all in these sums.
Fix: Outlets get a number; pairs are added up by two numbers, and only pairs that share enough events get their names and sizes back.
Effect: at 1 GB of input CPU 553 -> 427 s, shuffle 2.40 -> 0.98 GB, spill 1.84 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 50 -> 26 s, peak JVM execution memory of a task 1208 -> 705 MB; at 6 GB of input CPU 1424 -> 942 s, shuffle 7.03 -> 3.20 GB, spill 4.73 -> 0.60 GB, read 0.66 -> 0.66 GB, longest task 97 -> 51 s, peak JVM execution memory of a task 1275 -> 738 MB; with hot keys, at 1 GB of input CPU 423 -> 306 s, shuffle 2.01 -> 0.78 GB, spill 0.46 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 1141 -> 1040 MB.

@@ -16,7 +16,9 @@ from newslens.operators.coverage import R
 PAIRS = 1 << 20
 #: Reports by outlets that a task looks at together, and rows that it returns at a time.
 REPORTED, ROWS = 1 << 18, 1 << 16
-_COUNTED = "source_a string, source_b string, events_a long, events_b long, shared long"
+_COUNTED = "source_a int, source_b int, events_a long, events_b long, shared long"
+#: Groups in which outlets are numbered, so that no task needs all of them.
+NUMBERED = 1 << 16
 
 
 def _pairs(sizes: np.ndarray, first: np.ndarray, ends: np.ndarray, least_ratio: float) -> Iterator[np.ndarray]:
@@ -74,6 +76,13 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], least_ratio: float) -> Itera
                 )
 
 
+def _numbered(outlets: DataFrame) -> DataFrame:
+    """Outlets with a number of their own, the same whenever it is computed."""
+    group = F.pmod(F.hash("source"), F.lit(NUMBERED))
+    place = F.row_number().over(Window.partitionBy(group).orderBy("source")) - 1
+    return outlets.withColumn("outlet", place * NUMBERED + group)
+
+
 def outlet_overlap(relevant: DataFrame, min_shared: int = 5, min_similarity: float = 0.1) -> DataFrame:
     """Every two outlets that share at least ``min_shared`` events, with the cosine similarity of their sets of events.
 
@@ -82,19 +91,29 @@ def outlet_overlap(relevant: DataFrame, min_shared: int = 5, min_similarity: flo
     pairs of very unequal outlets can't reach ``min_similarity`` and aren't counted.
     Shared events are added up within each batch of events before they are
     shuffled, so a story that every outlet reports costs no more than one row a pair.
+    Pairs are counted by the outlets' numbers, since names would fill most of a task's memory.
     """
     reported = relevant.where("event_id IS NOT NULL AND source IS NOT NULL").select("event_id", "source").distinct()
     sizes = reported.groupBy("source").agg(F.count(F.lit(1)).alias("events")).where(F.col("events") >= min_shared)
-    events = reported.join(sizes, "source").groupBy("event_id").agg(F.collect_list(F.struct("source", "events")).alias("outlets"))
+    outlets = _numbered(sizes)
+    # Sizes only leave out unequal pairs here, so a bound on them loses none. Rows as narrow as these keep Spark from broadcasting the reports instead.
+    known = outlets.select("source", "outlet", F.least("events", F.lit(2**31 - 1)).cast("int").alias("events"))
+    events = reported.join(known, "source").groupBy("event_id").agg(F.collect_list(F.struct(F.col("outlet").alias("source"), "events")).alias("outlets"))
     events = events.where(F.size("outlets") > 1).select("outlets")
     ratio = min_similarity * min_similarity * (1 - 1e-9)  # rounding must not lose a pair at the limit
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _count_pairs(batches, ratio)
 
-    pairs = events.mapInArrow(count_pairs, _COUNTED).groupBy("source_a", "source_b", "events_a", "events_b").agg(F.sum("shared").alias("shared"))
-    similarity = F.col("shared") / F.sqrt(F.col("events_a").cast("double") * F.col("events_b"))
-    return pairs.withColumn("similarity", similarity).where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
+    pairs = events.mapInArrow(count_pairs, _COUNTED).groupBy("source_a", "source_b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)
+    for side in ("a", "b"):
+        pairs = pairs.join(outlets.select(F.col("outlet").alias(f"source_{side}"), F.struct("source", "events").alias(side)), f"source_{side}")
+    similarity = F.col("shared") / F.sqrt(F.col("a.events").cast("double") * F.col("b.events"))
+    pairs = pairs.withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity)
+    first, second = F.least("a", "b"), F.greatest("a", "b")  # by name
+    return pairs.select(
+        first["source"].alias("source_a"), second["source"].alias("source_b"), first["events"].alias("events_a"), second["events"].alias("events_b"), "shared", "similarity"
+    )
 
 
 def outlet_speed(relevant: DataFrame) -> DataFrame:
